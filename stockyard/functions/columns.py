@@ -80,3 +80,16 @@ def surrogate_key(namespace: str, *business_key) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
+
+
+def approx_distinct(c, lg_k: int = 14) -> Column:
+    """Approximate distinct count with a DataSketches HLL sketch.
+
+    The sketch aggregate merges map-side, so a group needs at most
+    ``2**lg_k`` bytes of state however many rows it holds.  Small groups stay
+    in the sketch's coupon-list mode, which is exact in practice (unlike
+    HyperLogLog++ registers, which two nearby hashes can share), and with
+    ``lg_k`` 14 large groups have about 0.8 % standard error.  Sketches can
+    also be stored and unioned later (``hll_union_agg``) for roll-ups.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col_of(c), lg_k))

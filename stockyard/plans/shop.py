@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import round_half_up
+from stockyard.functions.columns import approx_distinct, round_half_up
 from stockyard.sources.tables import read_table
 
 COMPLETED = "COMPLETED"
@@ -182,22 +182,17 @@ def cumulative_revenue(purchases: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def distinct_orders_by_country_approx(
-    purchases: DataFrame, buyers: DataFrame, relative_sd: float = 0.01
-) -> DataFrame:
-    """Approximate distinct completed orders per buyer country (HyperLogLog++).
+def distinct_orders_by_country_approx(purchases: DataFrame, buyers: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct completed orders per buyer country.
 
-    The sketch is merged map-side, so each country needs a few kilobytes of
-    state however many orders it holds.  ``relative_sd`` 0.01 keeps the
-    error well under 2 % for small groups, where HyperLogLog++ is exact-ish
-    thanks to its sparse representation, and under 5 % for large ones.
+    Uses the DataSketches HLL sketch aggregate (see ``approx_distinct``).
     """
     return (
         purchases.where(F.col("status") == COMPLETED)
         .select("order_id", "customer_id")
         .join(buyers.select("customer_id", "country"), "customer_id")
         .groupBy("country")
-        .agg(F.approx_count_distinct("order_id", relative_sd).alias("n_orders_approx"))
+        .agg(approx_distinct("order_id", lg_k).alias("n_orders_approx"))
     )
 
 
