@@ -82,6 +82,15 @@ def surrogate_key(namespace: str, *business_key) -> Column:
     )
 
 
+def let(value, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    An array expression referenced inside a higher-order function's lambda
+    would otherwise be recomputed for every element.
+    """
+    return F.element_at(F.transform(F.array(col_of(value)), body), 1)
+
+
 def approx_distinct(c, lg_k: int = 14) -> Column:
     """Approximate distinct count with a DataSketches HLL sketch.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.geometry import GEOMETRY, parse_wkt
 from stockyard.operators.rings import OUTPUT_SCHEMA, chain_group
 from stockyard.operators.topology import edge_table, even_odd_boundary, validity
+from stockyard.session import cut_lineage
 
 
 def repair(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
@@ -21,7 +22,7 @@ def repair(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
     of each geometry's boundary pieces into rings is a grouped pandas step.
     ``id_col`` must identify rows uniquely.
     """
-    flagged = validity(df, id_col, geom_col)
+    flagged = cut_lineage(validity(df, id_col, geom_col))
     invalid = flagged.where(~F.col("is_valid")).select(id_col, geom_col)
     boundary = even_odd_boundary(edge_table(invalid, id_col, geom_col))
     linked = boundary.select(F.col("zid").cast("string").alias("zid"), "ax", "ay", "bx", "by").groupBy("zid").applyInPandas(

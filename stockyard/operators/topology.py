@@ -179,8 +179,10 @@ def validity(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
     """
     from stockyard.operators.planar import ring_signed_areas
 
-    edges = edge_table(df, id_col, geom_col)
-    pairs = classify_pairs(edge_pairs(edges))
+    from stockyard.session import cut_lineage
+
+    edges = cut_lineage(edge_table(df, id_col, geom_col))
+    pairs = cut_lineage(classify_pairs(edge_pairs(edges)))
     same_ring = (F.col("l_part") == F.col("r_part")) & (F.col("l_ring") == F.col("r_ring"))
     shared_vertex = _adjacent() & (F.col("kind") == "touch")
     bad_pair = (
@@ -336,7 +338,10 @@ def even_odd_boundary(edges: DataFrame) -> DataFrame:
     left; pieces with the same membership on both sides are dropped, so
     coincident or collapsed edges vanish.
     """
-    pieces = split_edges(edges, split_points(classify_pairs(edge_pairs(edges))))
+    from stockyard.session import cut_lineage
+
+    edges = cut_lineage(edges)
+    pieces = cut_lineage(split_edges(edges, split_points(classify_pairs(edge_pairs(edges)))))
     tests = side_points(pieces)
     counts = crossing_counts(tests, edges, ["zid", "pid", "side", "part"])
     inside = (

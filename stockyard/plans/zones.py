@@ -172,3 +172,130 @@ def zone_measures_query(spark: SparkSession, root: str) -> DataFrame:
 def zone_wkt_export_query(spark: SparkSession, root: str) -> DataFrame:
     z = export_wkt(repaired_zones(_zones(spark, root)))
     return z.select("code_zone", "geom_wkt", "geom_wkt_out", "n_vertices")
+
+
+def read_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Reference regions with their geometry in Lambert-93."""
+    r = read_table(spark, root, "zone_regions")
+    return r.select(
+        "priority", "code_region", "nom_region", to_lambert93(G.parse_wkt(F.col("geom_wkt"))).alias("geom")
+    )
+
+
+def region_pairs(zones: DataFrame, regions: DataFrame, geom_col: str = "repaired") -> DataFrame:
+    """(zid, priority, code_region, nom_region) for every region sharing a point with a zone, in Lambert-93."""
+    from stockyard.operators.spatial import intersecting_pairs
+
+    z = zones.select("zid", to_lambert93(F.col(geom_col)).alias("geom"))
+    pairs = intersecting_pairs(z, "zid", regions, "priority")
+    return pairs.select(F.col("lid").alias("zid"), F.col("rid").alias("priority")).join(
+        regions.select("priority", "code_region", "nom_region"), "priority"
+    )
+
+
+def assign_region(zones: DataFrame, regions: DataFrame | None, geom_col: str = "repaired") -> DataFrame:
+    """Zones with the lowest-priority matching region (NULLs when none, or no region table)."""
+    if regions is None:
+        return zones.select(
+            "*", F.lit(None).cast("int").alias("priority"), F.lit(None).cast("string").alias("code_region"),
+            F.lit(None).cast("string").alias("nom_region"),
+        )
+    best = region_pairs(zones, regions, geom_col).groupBy("zid").agg(
+        F.min_by(F.struct("priority", "code_region", "nom_region"), F.col("priority")).alias("r")
+    )
+    return zones.join(best, "zid", "left").select(*zones.columns, "r.priority", "r.code_region", "r.nom_region")
+
+
+def zone_region_assign_query(spark: SparkSession, root: str) -> DataFrame:
+    z = repaired_zones(_zones(spark, root))
+    return assign_region(z, read_regions(spark, root)).select("code_zone", "geom_wkt", "priority", "code_region", "nom_region")
+
+
+def zone_region_spatial_join_query(spark: SparkSession, root: str) -> DataFrame:
+    z = repaired_zones(_zones(spark, root))
+    pairs = region_pairs(z, read_regions(spark, root))
+    return z.select("zid", "code_zone", "geom_wkt").join(pairs, "zid", "left").select(
+        "code_zone", "geom_wkt", "priority", "code_region"
+    )
+
+
+BUFFER_METRES = 500.0
+
+
+def zone_buffers(zones: DataFrame, distance: float = BUFFER_METRES, geom_col: str = "repaired") -> DataFrame:
+    """Zones with ``buffer_wkt`` (WGS84) and ``buffer_area_m2`` (Lambert-93) of the grown outline."""
+    from stockyard.functions.projection import from_lambert93
+    from stockyard.operators.buffer import buffer_geometries
+
+    proj = zones.select("zid", to_lambert93(F.col(geom_col)).alias("__g"))
+    buf = cut_lineage(buffer_geometries(proj, "zid", "__g", distance))
+    buf = buf.withColumn("__m", measures(F.col("buffer")))
+    out = buf.select(
+        "zid",
+        F.when(F.size("buffer") == 0, F.lit("POLYGON EMPTY"))
+        .otherwise(G.to_wkt(from_lambert93(F.col("buffer")), F.size("buffer") > 1, 10, True))
+        .alias("buffer_wkt"),
+        F.col("__m.area").alias("buffer_area_m2"),
+    )
+    return zones.join(out, "zid", "left")
+
+
+def zone_buffer_query(spark: SparkSession, root: str) -> DataFrame:
+    z = zone_buffers(repaired_zones(_zones(spark, root)))
+    return z.select("code_zone", "geom_wkt", "buffer_wkt", "buffer_area_m2")
+
+
+SIMPLIFY_TOLERANCE = 0.0001  # degrees
+
+ENRICHED_COLUMNS = [
+    "code_zone", "nom_zone", "type_zone", "population", "geom_wkt", "geom_simplifiee_wkt", "buffer_wkt",
+    "centroide_lon", "centroide_lat", "aire_m2", "perimetre_m", "aire_km2",
+    "bbox_minx", "bbox_miny", "bbox_maxx", "bbox_maxy", "nom_region", "code_region", "crs_calcul", "crs_stockage",
+]
+ENRICHED_TYPES = {
+    "population": "bigint",
+    **{c: "double" for c in ["centroide_lon", "centroide_lat", "aire_m2", "perimetre_m", "aire_km2",
+                              "bbox_minx", "bbox_miny", "bbox_maxx", "bbox_maxy"]},
+}
+
+
+def zone_simplified(zones: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, geom_col: str = "repaired") -> DataFrame:
+    """Zones with ``geom_simplifiee_wkt``: the simplified repaired outline in WGS84."""
+    from stockyard.operators.simplify import simplify
+
+    simp = cut_lineage(simplify(zones.select("zid", geom_col), "zid", geom_col, tolerance))
+    out = simp.select(
+        "zid",
+        F.when(F.size("simplified") == 0, F.lit("POLYGON EMPTY"))
+        .otherwise(G.to_wkt(F.col("simplified"), F.size("simplified") > 1, 6, True))
+        .alias("geom_simplifiee_wkt"),
+    )
+    return zones.join(out, "zid", "left")
+
+
+def enrich(zones: DataFrame, regions: DataFrame | None, crs_metric: str = CRS_METRIC, crs_storage: str = CRS_STORAGE) -> DataFrame:
+    """The twenty-column enriched record of each accepted zone (plus ``zid``)."""
+    z = repaired_zones(zones)
+    z = zone_measures(z)
+    z = export_wkt(z)
+    z = zone_simplified(z)
+    z = zone_buffers(z)
+    z = assign_region(z, regions)
+    return z.select(
+        "zid",
+        "code_zone", "nom_zone", "type_zone", "population",
+        F.col("geom_wkt_out").alias("geom_wkt"),
+        "geom_simplifiee_wkt", "buffer_wkt",
+        "centroide_lon", "centroide_lat", "aire_m2", "perimetre_m", "aire_km2",
+        "bbox_minx", "bbox_miny", "bbox_maxx", "bbox_maxy", "nom_region", "code_region",
+        F.lit(crs_metric).alias("crs_calcul"), F.lit(crs_storage).alias("crs_stockage"),
+    )
+
+
+def zone_simplify_query(spark: SparkSession, root: str) -> DataFrame:
+    z = zone_simplified(repaired_zones(_zones(spark, root)))
+    return z.select("code_zone", "geom_wkt", "geom_simplifiee_wkt")
+
+
+def zone_enrich_query(spark: SparkSession, root: str) -> DataFrame:
+    return enrich(_zones(spark, root), read_regions(spark, root)).select(*ENRICHED_COLUMNS)
