@@ -30,12 +30,33 @@ def _inside(pt, ring: np.ndarray) -> bool:
     return bool(np.count_nonzero(straddle & (x < xs)) % 2)
 
 
+def prune_dangling(pieces: list[tuple[float, float, float, float]]) -> list[tuple[float, float, float, float]]:
+    """Drop pieces that cannot lie on a closed ring (a free start or end), repeatedly.
+
+    Classification keeps a few sub-millimetre tails whose distance to the
+    region is within floating-point tolerance of the limit; a closed outline
+    has as many pieces leaving each point as arriving, so such tails are the
+    pieces left with a free end.
+    """
+    alive = [p for p in pieces if (p[0], p[1]) != (p[2], p[3])]
+    while True:
+        starts, ends = {}, {}
+        for ax, ay, bx, by in alive:
+            starts[(ax, ay)] = starts.get((ax, ay), 0) + 1
+            ends[(bx, by)] = ends.get((bx, by), 0) + 1
+        keep = [p for p in alive if (p[2], p[3]) in starts and (p[0], p[1]) in ends]
+        if len(keep) == len(alive):
+            return keep
+        alive = keep
+
+
 def link_rings(pieces: list[tuple[float, float, float, float]]) -> list[np.ndarray]:
     """Closed rings from directed pieces; at a junction take the leftmost turn.
 
     Taking the leftmost turn keeps each face's boundary tight, so lobes that
     meet at a single point become separate rings, as valid polygons require.
     """
+    pieces = prune_dangling(pieces)
     out_edges: dict = {}
     for idx, (ax, ay, bx, by) in enumerate(pieces):
         out_edges.setdefault((ax, ay), []).append(idx)
