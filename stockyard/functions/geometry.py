@@ -44,10 +44,11 @@ def wkt_kind(wkt) -> Column:
     return F.upper(F.regexp_extract(col_of(wkt), r"^\s*([A-Za-z]+)", 1))
 
 
-def _json_body(wkt: Column) -> Column:
-    """WKT coordinates rewritten as JSON: every position becomes {"x":"..","y":".."}."""
+def _json_body(wkt: Column, quoted: bool) -> Column:
+    """WKT coordinates rewritten as JSON: every position becomes {"x":..,"y":..}."""
+    q = '"' if quoted else ""
     body = F.regexp_replace(wkt, r"(?i)^\s*(MULTIPOLYGON|POLYGON)\s*", "")
-    body = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", '{"x":"$1","y":"$2"}')
+    body = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", f'{{"x":{q}$1{q},"y":{q}$2{q}}}')
     body = F.regexp_replace(body, r"\(", "[")
     return F.regexp_replace(body, r"\)", "]")
 
@@ -55,15 +56,19 @@ def _json_body(wkt: Column) -> Column:
 def parse_wkt(wkt) -> Column:
     """Geometry of a well-formed POLYGON or MULTIPOLYGON text (NULL otherwise).
 
-    Numbers are carried through JSON as strings and cast afterwards, so every
-    spelling the grammar allows (``1.``, ``.5``, ``+2``, ``1e3``) is read.
+    Coordinates are read as JSON numbers; a text using a spelling JSON lacks
+    (``1.``, ``.5``, ``+2``) is read again with every number quoted and cast,
+    so every spelling the grammar allows is accepted.
     """
     wkt = col_of(wkt)
-    kind = wkt_kind(wkt)
-    body = _json_body(wkt)
-    as_multi = F.when(kind == "POLYGON", F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    parsed = F.from_json(as_multi, "array<array<array<struct<x:string,y:string>>>>")
-    return F.when(wkt.rlike(POLYGON_RE) | wkt.rlike(MULTIPOLYGON_RE), parsed.cast(GEOMETRY))
+    is_polygon = wkt_kind(wkt) == "POLYGON"
+
+    def wrap(body):
+        return F.when(is_polygon, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+
+    fast = F.from_json(wrap(_json_body(wkt, False)), GEOMETRY)
+    slow = F.from_json(wrap(_json_body(wkt, True)), "array<array<array<struct<x:string,y:string>>>>").cast(GEOMETRY)
+    return F.when(wkt.rlike(POLYGON_RE) | wkt.rlike(MULTIPOLYGON_RE), F.coalesce(fast, slow))
 
 
 def rings_closed(geom) -> Column:
@@ -79,10 +84,13 @@ def rings_closed(geom) -> Column:
     )
 
 
-def reject_reason(key, wkt) -> Column:
-    """Why a raw zone is rejected, the first reason that applies; NULL when accepted."""
+def reject_reason(key, wkt, geom=None) -> Column:
+    """Why a raw zone is rejected, the first reason that applies; NULL when accepted.
+
+    ``geom`` may pass an already parsed geometry column of ``wkt``.
+    """
     key, wkt = col_of(key), col_of(wkt)
-    geom = parse_wkt(wkt)
+    geom = parse_wkt(wkt) if geom is None else col_of(geom)
     return (
         F.when(key.isNull() | key.rlike(_BLANK), F.lit("missing key"))
         .when(wkt.isNull() | wkt.rlike(_BLANK), F.lit("missing geometry"))

@@ -90,14 +90,17 @@ def link_rings(pieces: list[tuple[float, float, float, float]]) -> list[np.ndarr
     return rings
 
 
-def polygons_from_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Counter-clockwise rings are shells, clockwise ones holes of the smallest shell holding them."""
+def polygons_from_rings(rings: list[np.ndarray], min_area: float = 0.0) -> list[list[np.ndarray]]:
+    """Counter-clockwise rings are shells, clockwise ones holes of the smallest shell holding them.
+
+    Rings whose area is not above ``min_area`` are dropped.
+    """
     shells, holes = [], []
     for r in rings:
         a = _ring_area(r)
-        if a > 0:
+        if a > min_area:
             shells.append((a, r))
-        elif a < 0:
+        elif a < -min_area:
             holes.append(r)
     shells.sort(key=lambda s: s[0])
     polys = [[r] for _, r in shells]
@@ -134,3 +137,29 @@ def chain_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pieces = list(zip(pdf["ax"].to_numpy(), pdf["ay"].to_numpy(), pdf["bx"].to_numpy(), pdf["by"].to_numpy()))
     wkt = to_wkt(polygons_from_rings(link_rings(pieces)))
     return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [wkt]})
+
+
+CHECKED_SCHEMA = "zid string, wkt string"
+# Loops smaller than this (square metres) are rounding debris of metric outlines.
+METRIC_MIN_AREA = 1.0
+
+
+def _metric_polys(pdf: pd.DataFrame):
+    pieces = list(zip(pdf["ax"].to_numpy(), pdf["ay"].to_numpy(), pdf["bx"].to_numpy(), pdf["by"].to_numpy()))
+    return polygons_from_rings(link_rings(pieces), METRIC_MIN_AREA)
+
+
+def chain_metric_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """``chain_group`` for metric outlines: loops under a square metre are dropped."""
+    return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [to_wkt(_metric_polys(pdf))]})
+
+
+def chain_metric_group_checked(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Like ``chain_metric_group``, but NULL unless exactly ``expect`` rings come out.
+
+    Used where the outline must keep the ring structure of its input; a
+    mismatch sends the geometry to the fully classified path.
+    """
+    polys = _metric_polys(pdf)
+    ok = sum(len(p) for p in polys) == int(pdf["expect"].iloc[0])
+    return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [to_wkt(polys) if ok else None]})

@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 from stockyard.functions.geometry import bounds, vertex_count
 from stockyard.operators.planar import drop_repeated_vertices
 
-EDGES_PER_CELL = 32
+MAX_GRID = 1024
+
+
+def grid_size(n_edges) -> Column:
+    """Cells per side of a geometry's grid: about sqrt(2n).
+
+    Boundaries are curves, so a grid of sqrt(2n) cells per side leaves a few
+    edges in each occupied cell whether the edges follow one long ring or
+    fill the area with many small ones.
+    """
+    return F.least(F.lit(MAX_GRID), F.greatest(F.lit(1), F.ceil(F.sqrt(F.lit(2.0) * n_edges)))).cast("int")
 
 
 def edge_table(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
@@ -40,7 +50,7 @@ def edge_table(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
         b.alias("bb"),
         vertex_count(F.col(geom_col)).alias("nv"),
     )
-    grid = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("nv") / F.lit(EDGES_PER_CELL)))).cast("int")
+    grid = grid_size(F.col("nv"))
     base = base.select(
         "zid",
         "g",

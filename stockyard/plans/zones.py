@@ -58,14 +58,15 @@ def accepted_zones(raw: DataFrame) -> DataFrame:
     """
     from stockyard.operators.dedup import keep_first
 
-    ok = with_reject_reason(raw).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    parsed = raw.select(*RAW_COLUMNS, G.parse_wkt(F.col("geom_wkt")).alias("geom"))
+    ok = parsed.where(G.reject_reason(F.col("code_zone"), F.col("geom_wkt"), F.col("geom")).isNull())
     ok = keep_first(
         ok, ["code_zone", "geom_wkt"], [F.asc_nulls_first("nom_zone"), F.asc_nulls_first("type_zone"), F.asc_nulls_first("population")]
     )
     return ok.select(
         F.md5(F.concat_ws("\u0001", "code_zone", "geom_wkt")).alias("zid"),
         *RAW_COLUMNS,
-        G.parse_wkt(F.col("geom_wkt")).alias("geom"),
+        "geom",
         (G.wkt_kind(F.col("geom_wkt")) == "MULTIPOLYGON").alias("multi"),
     )
 

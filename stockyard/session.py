@@ -37,12 +37,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/stockyard/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise a DataFrame in the shared checkpoint folder.
-
-    Used where a plan would otherwise recompute an expensive or
-    nondeterministic branch, or read a path it is about to replace.  Reliable
-    checkpoints survive the loss of an executor, unlike local ones.
+def cut_lineage(df, name: str = "stage"):
+    """Materialise a DataFrame as Parquet in the shared folder and read it back.
+
+    Used where a plan would otherwise recompute an expensive branch several
+    times, or read a path it is about to replace.  One write computes the plan
+    once (a reliable ``checkpoint()`` of an uncached plan computes it twice),
+    the files survive the loss of any executor, and later reads are columnar
+    and pruned.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, f"stages/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
