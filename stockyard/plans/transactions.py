@@ -206,7 +206,7 @@ def monthly_schema() -> T.StructType:
 
 def create_monthly_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> VersionedTable:
     """Open the monthly table at ``root``, creating it (partitioned by year and month) if absent."""
-    table = VersionedTable(spark, root, ["year", "month"])
+    table = VersionedTable(spark, root, ["year", "month"], monthly_schema())
     if not table.exists():
         start = initial if initial is not None else spark.createDataFrame([], monthly_schema())
         table.publish(start.select(*MONTHLY_COLUMNS), "create")

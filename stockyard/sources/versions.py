@@ -38,10 +38,12 @@ AUDIT_SCHEMA = T.StructType(
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, partition_cols: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition_cols: list[str] | None = None, schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_cols = list(partition_cols or [])
+        # Declared schema, so that an empty partitioned load (no data file) still reads.
+        self.schema = schema
 
     @property
     def audit_path(self) -> str:
@@ -72,13 +74,13 @@ class VersionedTable:
             load_id = self.latest_load()
             if load_id is None:
                 raise FileNotFoundError(f"no published load under {self.root}")
-        df = self.spark.read.parquet(self.load_path(load_id))
-        return df
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(self.load_path(load_id))
 
     def _file_count(self, load_id: int | None) -> int:
         if load_id is None:
             return 0
-        return len(self.spark.read.parquet(self.load_path(load_id)).inputFiles())
+        return len(self.read(load_id).inputFiles())
 
     def publish(self, df: DataFrame, operation: str, summary: dict | None = None) -> int:
         """Write ``df`` as the next load and publish it; returns its load id.
