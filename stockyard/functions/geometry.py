@@ -116,10 +116,14 @@ def vertex_count(geom) -> Column:
 
 
 def _fmt(v: Column, decimals: int, trim: bool) -> Column:
-    s = F.format_string(f"%.{decimals}f", v + F.lit(0.0))
+    """Plain decimal text rounded to ``decimals`` places (halves away from zero).
+
+    A decimal cast prints without exponent and turns -0 into 0, and is
+    cheaper than a format string per coordinate.
+    """
+    s = v.cast(f"decimal(38,{decimals})").cast("string")
     if trim:
         s = F.regexp_replace(F.regexp_replace(s, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-        s = F.when(s == "-0", F.lit("0")).otherwise(s)
     return s
 
 
