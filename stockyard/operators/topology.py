@@ -167,10 +167,26 @@ def _adjacent() -> Column:
 def crossing_counts(points: DataFrame, edges: DataFrame, group_cols: list[str]) -> DataFrame:
     """Ray crossings of test points with edges of the same geometry, per (point, part, ring).
 
-    ``points`` has zid, pid, px, py.  A zero count gives no row.
+    ``points`` has zid, px, py and the columns named in ``group_cols``;
+    ``edges`` comes from ``edge_table``.  A rightward ray only crosses edges
+    whose y-range spans the point, so edges are listed in the rows (bands) of
+    their geometry's grid they cover and each point meets the edges of its
+    band only, not every edge of its geometry.  A zero count gives no row.
     """
-    e = edges.select("zid", "part", "ring", "ax", "ay", "bx", "by")
-    j = points.join(e, "zid")
+    grid = edges.select("zid", "gy", "gh", "gn").dropDuplicates(["zid"])
+    e = edges.select(
+        "zid", "part", "ring", "ax", "ay", "bx", "by",
+        F.explode(
+            F.sequence(
+                _cell(F.least("ay", "by"), F.col("gy"), F.col("gh"), F.col("gn")),
+                _cell(F.greatest("ay", "by"), F.col("gy"), F.col("gh"), F.col("gn")),
+            )
+        ).alias("band"),
+    )
+    pts = points.join(grid, "zid").select(
+        *points.columns, _cell(F.col("py"), F.col("gy"), F.col("gh"), F.col("gn")).alias("band")
+    )
+    j = pts.join(e, ["zid", "band"])
     crosses = ((F.col("ay") > F.col("py")) != (F.col("by") > F.col("py"))) & (
         F.col("px") < F.col("ax") + (F.col("py") - F.col("ay")) * (F.col("bx") - F.col("ax")) / (F.col("by") - F.col("ay"))
     )
