@@ -176,7 +176,7 @@ def zone_wkt_export_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Reference regions with their geometry in Lambert-93."""
+    """The region table with its geometry in Lambert-93."""
     r = read_table(spark, root, "zone_regions")
     return r.select(
         "priority", "code_region", "nom_region", to_lambert93(G.parse_wkt(F.col("geom_wkt"))).alias("geom")

@@ -21,7 +21,7 @@ def zones_of(spark, cases):
     return spark.createDataFrame([(k, "n", "t", 1, w) for k, w in cases], RAW)
 
 
-def test_projection_reference_points(spark):
+def test_projection_known_points(spark):
     df = spark.createDataFrame([(3.0, 46.5), (2.3, 48.9), (2.35, 48.85)], "lon double, lat double")
     rows = df.select(lambert93(F.col("lon"), F.col("lat")).alias("l"), web_mercator(F.col("lon"), F.col("lat")).alias("m")).collect()
     assert rows[0]["l"]["x"] == pytest.approx(700000, abs=1e-4) and rows[0]["l"]["y"] == pytest.approx(6600000, abs=1e-4)
@@ -34,7 +34,7 @@ def test_web_mercator_undefined_points(spark):
     assert all(r["m"]["x"] is None and r["m"]["y"] is None for r in df.select(web_mercator(F.col("lon"), F.col("lat")).alias("m")).collect())
 
 
-def test_reference_rectangles_measures(spark):
+def test_known_rectangles_measures(spark):
     z = Z.accepted_zones(zones_of(spark, [("ZN-001", rect(2.3, 48.9, 2.4, 49.0)), ("ZN-002", rect(2.5, 48.8, 2.6, 48.9)), ("ZN-003", rect(2.2, 48.7, 2.35, 48.8))]))
     m = {r["code_zone"]: r for r in Z.zone_measures(Z.repaired_zones(z)).collect()}
     assert (m["ZN-001"]["aire_m2"], m["ZN-001"]["perimetre_m"]) == (81448637.33, 36889.35)
@@ -190,7 +190,7 @@ def test_buffer_outline_within_bounds(spark, wkt):
     assert d.min() >= 0.99 * 500 and d.max() <= 500.01
 
 
-def test_buffer_area_of_reference_rectangle(spark):
+def test_buffer_area_of_known_rectangle(spark):
     z = Z.repaired_zones(Z.accepted_zones(zones_of(spark, [("ZN-001", rect(2.3, 48.9, 2.4, 49.0))])))
     area = Z.zone_buffers(z).first()["buffer_area_m2"]
     assert area == pytest.approx(100677448.50, rel=1e-4)
