@@ -77,3 +77,24 @@ def test_file_inventory_counts_partitions(spark, tmp_path, sf0001):
     inv = file_inventory(spark, path).collect()
     assert {r["content_kind"] for r in inv} == {"data"}
     assert len(inv) == spark.read.parquet(path).select("year", "month").distinct().count()
+
+
+def test_load_over_several_files_reports_metrics(spark, tmp_path, odd):
+    raw = spark.read.parquet(f"{odd}/txn_raw.parquet")
+    landing = str(tmp_path / "landing")
+    raw.repartition(3).write.parquet(landing)
+    table = tx.create_monthly_table(spark, str(tmp_path / "t"))
+    result = tx.run_monthly_load(spark, f"{landing}/*.parquet", table, str(tmp_path / "w"))
+    m = result.metrics
+    n_files = len(spark.read.parquet(landing).inputFiles())
+    assert m["files_opened"] == n_files == 3
+    assert m["rows_read"] == raw.count()
+    assert m["rows_rejected"] == raw.where("event_date IS NULL").count()
+    assert m["rows_written"] == raw.where("event_date IS NOT NULL").select("transaction_id").distinct().count()
+    assert spark.read.parquet(str(tmp_path / "w" / "quarantine")).count() == m["rows_rejected"]
+
+
+def test_restart_after_stop_equals_one_run(spark, odd):
+    once = tx.transactions_monthly_job_query(spark, odd).collect()
+    restarted = tx.transactions_monthly_restart_query(spark, odd).collect()
+    assert_rows_equal(restarted, once, abs_tol=1e-9)
