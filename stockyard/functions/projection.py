@@ -58,11 +58,11 @@ def lambert93(lon, lat) -> Column:
     return F.struct((F.lit(L93_X0) + rho * F.sin(theta)).alias("x"), (F.lit(L93_YS) - rho * F.cos(theta)).alias("y"))
 
 
-def lambert93_inverse(x, y, rounds: int = 6) -> Column:
+def lambert93_inverse(x, y, rounds: int = 5) -> Column:
     """struct(x=longitude, y=latitude) in degrees from Lambert-93 metres.
 
     Latitude is found by fixed-point iteration folded with ``aggregate`` so
-    the expression does not grow with the number of rounds; six rounds reach
+    the expression does not grow with the number of rounds; five rounds reach
     about 1e-13 degrees.
     """
     dx = x - F.lit(L93_X0)
