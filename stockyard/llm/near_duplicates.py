@@ -19,10 +19,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import connected_components
@@ -37,6 +36,9 @@ SHARED, OF = 3, 4
 BUCKET_POSTINGS = 2_000_000
 #: Groups up to this size compare all their members; larger ones are skipped where that is safe.
 COLD_GROUP = 24
+SKETCH_BITS = 2048
+#: Members of a larger group that are compared with as many others at a time.
+CROWD_BLOCK = 4000
 
 @lru_cache(maxsize=None)
 def band_start(band: int) -> int:
@@ -107,15 +109,26 @@ def set_id(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def parity_sketch(shingles: np.ndarray) -> list[int]:
+    """2048 bits, each the parity of the shingles that fall on it.
+
+    Every element in which two sets differ flips one bit, so two sketches never
+    differ in more bits than the sets do in elements.
+    """
+    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, names, spares = [], [], []
+        sizes, names, spares, sketches = [], [], [], []
         for text in utf8_list(batch.column(1)):
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             names.append(set_id(shingles) if len(shingles) else None)
             spares.append(min((filled_segments(shingles, b)[2] for b in bands(len(shingles))), default=0) if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, names, spares))], ["doc_id", "n_shingles", "set_id", "spare"])
+            sketches.append(parity_sketch(shingles) if len(shingles) else None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, names, spares)), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "spare", "sketch"])
 
 
 def _postings(buckets: int):
@@ -233,29 +246,48 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _across(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a group's members that lie in different components."""
-    group = group.sort_values("root", kind="stable")
-    name, root = group["name"].to_numpy(), group["root"].to_numpy()
-    starts = np.flatnonzero(np.append(True, root[1:] != root[:-1]))
-    ends = np.append(starts[1:], len(root))
-    left = [np.repeat(name[a:b], len(name) - b) for a, b in zip(starts, ends)]
-    right = [np.tile(name[b:], b - a) for a, b in zip(starts, ends)]
-    return pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)})
+def _across(table: pa.Table) -> pa.Table:
+    """Pairs between two blocks of a large group, or inside one, that sizes, sketches and components leave open."""
+    name, root, size, block = (table[c].to_numpy() for c in ("name", "root", "n_shingles", "own"))
+    sketch = table["sketch"].combine_chunks().values.to_numpy().reshape(-1, SKETCH_BITS // 64).view(np.uint64)
+    first, second = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
+    left, right = [], []
+    for at in range(0, len(first), 128):
+        x = first[at : at + 128, None]
+        apart = sum(np.bitwise_count(sketch[x, k] ^ sketch[second, k]).astype(np.int64) for k in range(sketch.shape[1]))
+        near = (root[x] != root[second]) & ((OF + SHARED) * apart <= (OF - SHARED) * (size[x] + size[second]))
+        i, j = np.nonzero(near)
+        left.append(name[x[i, 0]])
+        right.append(name[second[j]])
+    pairs = np.unique(np.sort(np.stack([np.concatenate(left), np.concatenate(right)], 1) if left else np.empty((0, 2), np.int64), axis=1), axis=0)
+    return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Of candidate pairs of sets, those that are similar enough."""
+    """Links that connect the same sets as all similar ones among the candidate pairs do.
+
+    Sizes and parity sketches rule out most pairs.  Each set is first compared
+    with one partner; pairs that this has connected need no look of their own.
+    """
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sizes = sets.select("set_id", "n_shingles")
-    sized = pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-    pairs = cut_lineage(sized.where(f"{OF} * least(na, nb) >= {SHARED} * greatest(na, nb)").select("a", "b"), "candidates")
+    known = sets.select("set_id", "n_shingles", "sketch")
+    sized = pairs.join(known.toDF("a", "na", "sa"), "a").join(known.toDF("b", "nb", "sb"), "b")
+    apart = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
+    near = (OF * F.least("na", "nb") >= SHARED * F.greatest("na", "nb")) & ((OF + SHARED) * apart <= (OF - SHARED) * (F.col("na") + F.col("nb")))
+    pairs = cut_lineage(sized.where(near).select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets, "set_id").select("set_id", F.col("doc_id").alias("wanted_id"))
     wanted = counted_side(wanted, "wanted")
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"])).select("set_id", "text")
     contents = cut_lineage(texts.mapInArrow(_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "sets")
-    both = pairs.join(contents.toDF("a", "x"), "a").join(contents.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return cut_lineage(both.mapInArrow(_verified, "a long, b long"), "verified")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(contents.toDF("a", "x"), "a").join(contents.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        return cut_lineage(both.mapInArrow(_verified, "a long, b long"), "verified")
+
+    first = verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    roots = connected_components(first)
+    rooted = pairs.join(roots.toDF("a", "ra"), "a", "left").join(roots.toDF("b", "rb"), "b", "left")
+    return first.union(verified(rooted.where("coalesce(ra, a) <> coalesce(rb, b)").select("a", "b")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -268,8 +300,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A row without doc_id takes part; its component is null if all ids are.
     """
     docs = docs.select("doc_id", "text")
-    described = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, spare long"), "described")
-    sets = cut_lineage(described.where("set_id is not null").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("n_shingles", "spare", "doc_id"))), "set-sizes")
+    described = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, spare long, sketch array<long>"), "described")
+    sets = cut_lineage(described.where("set_id is not null").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("n_shingles", "spare", "sketch", "doc_id"))), "set-sizes")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(8, total // BUCKET_POSTINGS)
     index = docs.select("text").mapInArrow(_postings(buckets), "bucket long, names binary, keys binary, owners binary")
@@ -289,12 +321,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _crowded_pairs(hot: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs inside large groups that no smaller group shows: both sets have too few other segments."""
-    crowded = hot.groupBy("name").agg(F.count("*").alias("n_hot")).join(sets, F.col("name") == sets["set_id"])
-    poor = crowded.where("n_hot > spare").select("name")
-    members = hot.join(poor, "name").join(roots, F.col("name") == roots["node"], "left").select("key", "name", F.coalesce("root", "name").alias("root"))
-    mixed = members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
-    return members.join(mixed, "key").groupBy("key").applyInPandas(_across, "a long, b long")
+    """Pairs inside large groups that no smaller group shows.
+
+    A linked pair shares more segments than either set can spare, so each set
+    leaves out as many of its groups as it can spare, the largest first: the
+    smallest group of the pair is never among them.  What is left of a group is
+    compared block by block, so no task holds all of it.
+    """
+    sizes = hot.groupBy("key").agg(F.count("*").alias("members"))
+    largest = Window.partitionBy("name").orderBy(F.desc("members"), "key")
+    known = sets.select(F.col("set_id").alias("name"), "n_shingles", "spare", "sketch")
+    needed = hot.join(sizes, "key").withColumn("place", F.row_number().over(largest)).join(known, "name").where("place > spare")
+    members = needed.join(roots, F.col("name") == roots["node"], "left").select("key", "name", "n_shingles", "sketch", F.coalesce("root", "name").alias("root"))
+    members = cut_lineage(members, "crowded")
+    mixed = members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.ceil(F.count("*") / CROWD_BLOCK).cast("int").alias("blocks")).where("x <> y").select("key", "blocks")
+    own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
+    dealt = members.join(mixed, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "name", "root", "n_shingles", "sketch")
+    return dealt.groupBy("key", "low", "high").applyInArrow(_across, "a long, b long")
 
 
 def near_duplicates_query(spark: SparkSession, root: str) -> DataFrame:
