@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.token_files import END_ID, default_tokenizer
-from stockyard.llm.words import WordEncoder
+from stockyard.llm.words import word_encoder
 from stockyard.session import cut_lineage
 from stockyard.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import WordEncoder
+from stockyard.llm.words import word_encoder
 from stockyard.session import new_run_dir
 from stockyard.sources.tables import read_table
 
@@ -116,7 +116,7 @@ def _shards(tokenizer: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids, parts, held = [], [], 0
 
         def close() -> pa.RecordBatch:

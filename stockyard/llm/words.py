@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,16 +51,16 @@ def shingle_set(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mix(total))
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids by a ``tokenizers`` file whose tokens never cross white space.
 
-    Texts are cut at white space and every distinct word is encoded once per
-    task, which gives the same ids as encoding the whole text.  Words of plain
-    Latin letters go straight to the BPE model; all others pass through the
+    Texts are cut at white space and every distinct word is encoded once, which
+    gives the same ids as encoding the whole text.  Words of plain Latin letters
+    go straight to the BPE model, piece by piece; all others pass through the
     file's complete pipeline.  The memory of known words is emptied when full.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -65,33 +68,42 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             split, byte_level = json.load(f)["pre_tokenizer"]["pretokenizers"]
         assert split["type"] == "Split" and byte_level["type"] == "ByteLevel", "tokens may cross white space"
-        self._split = regex.compile(split["pattern"]["Regex"])
+        self._model = self._whole.model
+        self._split = regex.compile(split["pattern"]["Regex"]).findall
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
         names = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
         self._bytes = {c: "".join(names[b] for b in chr(c).encode()) for c in range(256)}
-        self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
-    def _encode(self, word: str) -> bytes:
-        if max(word) > "\xff" or "<|" in word or "\x1c" <= min(word) <= "\x1f":
-            ids = self._whole.encode(word, add_special_tokens=False).ids
+    def __missing__(self, word: str) -> bytes:
+        if max(word) > "\xff" or "<|" in word:
+            ids = _little_endian(self._whole.encode(word, add_special_tokens=False).ids)
         else:
-            model, lower = self._whole.model, word.lower()
-            ids = [t.id for piece in self._split.findall(lower) for t in model.tokenize(piece.translate(self._bytes))]
-        return np.array(ids, "<u4").tobytes()
+            pieces = self._split(word.lower())
+            if pieces == [word]:
+                ids = _little_endian([t.id for t in self._model.tokenize(word if word.isascii() else word.translate(self._bytes))])
+            else:
+                ids = b"".join([self[p] for p in pieces])
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        known = self._known
-        if len(known) > self._remembered:
-            known.clear()
+        if len(self) > self._remembered:
+            self.clear()
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() takes these for white space, the tokenizer does not
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            for w in words:
-                if w not in known:
-                    known[w] = self._encode(w)
-            return b"".join([known[w] for w in words])
+            return _little_endian(self._whole.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+def _little_endian(ids: list[int]) -> bytes:
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return WordEncoder(path)
