@@ -221,3 +221,21 @@ def test_wkt_export_keeps_valid_vertices(spark, sf001):
     z = Z.export_wkt(Z.repaired_zones(Z._zones(spark, sf001)))
     rows = z.where("is_valid").select("geom", "n_vertices").collect()
     assert all(r["n_vertices"] == sum(len(ring) for poly in r["geom"] for ring in poly) for r in rows)
+
+
+def test_regions_of_any_part_and_of_flat_shapes(spark):
+    """The matching part may come second on either side, and a shape without area stops nothing."""
+    from stockyard.functions.geometry import parse_wkt
+    from stockyard.operators.buffer import buffer_geometries
+    from stockyard.operators.spatial import intersecting_pairs
+
+    small, far = "((10 10, 20 10, 20 20, 10 20, 10 10))", "((9000 9000, 9010 9000, 9010 9010, 9000 9010, 9000 9000))"
+    large = "((0 0, 100 0, 100 100, 0 100, 0 0))"
+    shapes = lambda rows: spark.createDataFrame(rows, "id string, wkt string").select("id", parse_wkt(F.col("wkt")).alias("g"))
+    empty = shapes([("none", "POLYGON " + small)]).withColumn("g", F.slice("g", 1, 0))
+    left = shapes([("second", f"MULTIPOLYGON ({far}, {small})"), ("first", f"MULTIPOLYGON ({small}, {far})")]).union(empty)
+    right = shapes([("r", f"MULTIPOLYGON (((5000 5000, 5010 5000, 5010 5010, 5000 5000)), {large})")]).withColumnRenamed("id", "rid0")
+    for a, ai, b, bi in ((left, "id", right, "rid0"), (right, "rid0", left, "id")):
+        found = {tuple(r) for r in intersecting_pairs(a, ai, b, bi, "g", 1000.0).collect()}
+        assert found == ({("second", "r"), ("first", "r")} if a is left else {("r", "second"), ("r", "first")})
+    assert {r["id"] for r in buffer_geometries(left, "id", "g", 500.0).where("buffer is not null").collect()} >= {"first", "second"}
