@@ -253,3 +253,23 @@ def cumulative_revenue_query(spark: SparkSession, root: str) -> DataFrame:
 def distinct_orders_by_country_approx_query(spark: SparkSession, root: str) -> DataFrame:
     buyers, _, purchases = shop_tables(spark, root)
     return distinct_orders_by_country_approx(purchases, buyers)
+
+
+def customer_cohorts(purchases: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again later, and what they spend.
+
+    Purchases shrink to one row per customer and month before cohorts are formed.
+    """
+    month = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("at")
+    active = purchases.where(F.col("status") == "COMPLETED").groupBy("customer_id", month).agg(F.sum("total_amount").alias("spent"))
+    first = active.withColumn("first", F.min("at").over(Window.partitionBy("customer_id")))
+    months = first.groupBy("first", "at").agg(F.count(F.lit(1)).alias("n_active"), F.sum("spent").alias("revenue"))
+    size = F.max(F.when(F.col("at") == F.col("first"), F.col("n_active"))).over(Window.partitionBy("first"))
+    return months.withColumn("cohort_size", size).select(
+        F.floor(F.col("first") / 12).cast("int").alias("cohort_year"), (F.col("first") % 12 + 1).cast("int").alias("cohort_month"),
+        (F.col("at") - F.col("first")).cast("int").alias("months_later"), "cohort_size", "n_active", (F.col("n_active") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
+def customer_cohorts_query(spark: SparkSession, root: str) -> DataFrame:
+    return customer_cohorts(read_table(spark, root, "purchases"))

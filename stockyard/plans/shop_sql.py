@@ -75,3 +75,13 @@ FROM m ORDER BY year, month
 ORDERS_PARTITION_LIST_SQL = """
 SELECT year, month, COUNT(*) AS n_rows FROM purchases GROUP BY year, month ORDER BY year, month
 """
+
+CUSTOMER_COHORTS_SQL = """
+WITH a AS (
+  SELECT customer_id, date_trunc('month', order_date) AS m, SUM(total_amount) AS spent
+  FROM purchases WHERE status = 'COMPLETED' GROUP BY ALL
+), f AS (SELECT *, MIN(m) OVER (PARTITION BY customer_id) AS c FROM a),
+s AS (SELECT c, COUNT(DISTINCT customer_id) AS size FROM f GROUP BY c)
+SELECT year(c), month(c), datediff('month', c, m), size, COUNT(*), COUNT(*) / size, SUM(spent)
+FROM f JOIN s USING (c) GROUP BY c, m, size
+"""

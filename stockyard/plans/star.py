@@ -14,6 +14,7 @@ assigned, which makes every merge idempotent and keys checkable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,9 @@ from pyspark.sql import types as T
 from stockyard.operators import quality as q
 from stockyard.operators.dedup import keep_first
 from stockyard.operators.merge import merge_counts, merge_dimension, one_row_per_key
-from stockyard.session import new_run_dir
+from stockyard.session import cut_lineage, new_run_dir
 from stockyard.sources.tables import read_table
+from stockyard.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -71,17 +73,6 @@ def merge_dim(feed: DataFrame, target: DataFrame, dim: Dimension) -> DataFrame:
     return merge_dimension(target.select(*dim.columns), source, dim.key, dim.surrogate, dim.name, list(dim.attrs))
 
 
-def open_or_create(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the table at ``path``, creating it empty with ``schema`` if absent."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        return spark.read.schema(schema).parquet(path)
-
-
 def check_not_null(df: DataFrame, table: str, columns: list[str]) -> None:
     """Raise when a column declared NOT NULL holds a NULL (Parquet does not enforce it)."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
@@ -90,29 +81,33 @@ def check_not_null(df: DataFrame, table: str, columns: list[str]) -> None:
         raise ValueError(f"{table}: NULL in NOT NULL columns {bad}")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next state of the table at ``path`` and read it back.
+def next_state(path: str, initial: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Merge a load into the versioned table at ``path``, created from ``initial`` if absent.
 
-    The next state is computed from the current one, so it is written to a
-    sibling folder first and then becomes current; the plan never overwrites
-    a folder it reads.
+    Returns the table after the load, and the merged rows with their ``action``.
+    The counts of each action are kept in the load's audit row.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = VersionedTable(initial.sparkSession, path, schema=initial.schema)
+    if not table.exists():
+        table.publish(initial, "create")
+    merged = cut_lineage(merge(table.read()), "merged")
+    counts = {f"{r['action']}-records": r["count"] for r in merged.groupBy("action").count().collect()}
+    table.publish(merged.select(*initial.columns), "merge", counts | {"added-records": counts.get("insert-records", 0)})
+    return table.read(), merged
 
 
 def resolve_fact(feed: DataFrame, dims: dict) -> DataFrame:
     """Fact rows with foreign keys looked up in the committed dimensions.
 
     One row per source11 among feed rows whose three dimension keys are all
-    non-NULL; disagreeing rows of one source11 give the first by source12.
+    non-NULL; disagreeing rows of one source11 give the first by source12, NULL last.
     Inner joins drop a row whose key misses in any dimension.
     """
     rows = feed.where(F.col("source21").isNotNull() & F.col("source31").isNotNull() & F.col("source41").isNotNull())
     rows = keep_first(
         rows.select("source11", "source12", "source21", "source31", "source41"),
         ["source11"],
-        [F.asc_nulls_first("source12"), F.asc("source21"), F.asc("source31"), F.asc("source41")],
+        [F.asc_nulls_last("source12"), F.asc("source21"), F.asc("source31"), F.asc("source41")],
     )
     for dim in DIMENSIONS:
         rows = rows.join(dims[dim.name].select(dim.surrogate, dim.key), dim.key)
@@ -125,15 +120,19 @@ class StarLoad:
     fact: DataFrame
     resolved: DataFrame
     feed: DataFrame
+    actions: DataFrame
 
 
 def load_star(spark: SparkSession, feed: DataFrame, dest2: DataFrame, out_dir: str) -> StarLoad:
-    """Merge the three dimensions, commit them, then merge the fact."""
+    """Merge the three dimensions, commit them, then merge the fact.
+
+    The tables below ``out_dir`` outlive a load: the next one with the same
+    folder builds on them.  ``dest2`` only starts the customer dimension.
+    """
     dims = {}
     for dim in DIMENSIONS:
-        current = dest2 if dim is CUSTOMERS else open_or_create(spark, f"{out_dir}/{dim.name}_empty", dim.schema())
-        merged = merge_dim(feed, current, dim).drop("action")
-        committed = write_table(merged, f"{out_dir}/{dim.name}")
+        initial = dest2.select(*dim.columns) if dim is CUSTOMERS else spark.createDataFrame([], dim.schema())
+        committed, _ = next_state(f"{out_dir}/{dim.name}", initial, lambda current: merge_dim(feed, current, dim))
         check_not_null(committed, dim.name, [dim.surrogate, dim.key])
         dims[dim.name] = committed
     resolved = resolve_fact(feed, dims)
@@ -142,12 +141,11 @@ def load_star(spark: SparkSession, feed: DataFrame, dest2: DataFrame, out_dir: s
         "source12",
         *[F.col(d.surrogate) for d in DIMENSIONS],
     )
-    empty_fact = open_or_create(spark, f"{out_dir}/dest1_empty", FACT_SCHEMA)
     fact_attrs = [d.surrogate for d in DIMENSIONS] + ["source12"]
-    fact = merge_dimension(empty_fact, source, "source11", FACT_PK, "dest1", fact_attrs).drop("action")
-    fact = write_table(fact.select(*FACT_SCHEMA.fieldNames()), f"{out_dir}/dest1")
+    empty_fact = spark.createDataFrame([], FACT_SCHEMA)
+    fact, merged = next_state(f"{out_dir}/dest1", empty_fact, lambda current: merge_dimension(current, source, "source11", FACT_PK, "dest1", fact_attrs))
     check_not_null(fact, "dest1", [FACT_PK, "source11"])
-    return StarLoad(dims, fact, resolved, feed)
+    return StarLoad(dims, fact, resolved, feed, merged.select("source11", "action"))
 
 
 def fact_with_business_keys(load: StarLoad) -> DataFrame:
@@ -303,7 +301,7 @@ def dq_expectation(feed: DataFrame, dest2: DataFrame) -> DataFrame:
 
 def dq_idempotent(spark: SparkSession, feed: DataFrame, dest2: DataFrame, out_dir: str) -> DataFrame:
     """Merge once, commit, merge again with the same feed; the replay must change nothing."""
-    first = write_table(merge_dim(feed, dest2, CUSTOMERS).drop("action"), f"{out_dir}/dest2_first")
+    first = cut_lineage(merge_dim(feed, dest2, CUSTOMERS).drop("action"), "dest2")
     second = merge_dim(feed, first, CUSTOMERS)
     c = merge_counts(second)
     return c.select(
@@ -333,15 +331,15 @@ def _feed_dest2(spark: SparkSession, root: str):
 def dest2_merge_query(spark: SparkSession, root: str) -> DataFrame:
     feed, dest2 = _feed_dest2(spark, root)
     out = new_run_dir(spark, "dest2_merge")
-    merged = write_table(merge_dim(feed, dest2, CUSTOMERS), f"{out}/dest2_next")
+    merged = cut_lineage(merge_dim(feed, dest2, CUSTOMERS), "dest2")
     return merged
 
 
 def _first_load(spark: SparkSession, root: str, dim: Dimension) -> DataFrame:
     feed = read_table(spark, root, "star_feed")
     out = new_run_dir(spark, f"{dim.name}_merge")
-    empty = open_or_create(spark, f"{out}/{dim.name}_empty", dim.schema())
-    return write_table(merge_dim(feed, empty, dim), f"{out}/{dim.name}")
+    empty = spark.createDataFrame([], dim.schema())
+    return cut_lineage(merge_dim(feed, empty, dim), dim.name)
 
 
 def dest3_merge_query(spark: SparkSession, root: str) -> DataFrame:
@@ -424,5 +422,20 @@ def dq_idempotent_query(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_key_stability_query(spark: SparkSession, root: str) -> DataFrame:
     feed, dest2 = _feed_dest2(spark, root)
-    after = write_table(merge_dim(feed, dest2, CUSTOMERS).drop("action"), f"{new_run_dir(spark, 'stability')}/dest2")
+    after = cut_lineage(merge_dim(feed, dest2, CUSTOMERS).drop("action"), "dest2")
     return dq_key_stability(dest2, after)
+
+
+def star_incremental_load_query(spark: SparkSession, root: str) -> DataFrame:
+    """Two deliveries into the same star: open rows first, then all others.
+
+    Returns the fact after both, with what the second one did to each row.
+    """
+    feed, dest2 = read_table(spark, root, "star_feed"), read_table(spark, root, "dest2")
+    out, is_open = new_run_dir(spark, "star_incremental"), F.coalesce(F.col("source12") == "OPEN", F.lit(False))
+    load_star(spark, feed.where(is_open), dest2, out)
+    load = load_star(spark, feed.where(~is_open), dest2, out)
+    action = F.when(F.col("action") == "unchanged", "update").otherwise(F.col("action"))
+    return fact_with_business_keys(load).join(load.actions.select("source11", action.alias("action")), "source11").select(
+        "fact_pk", "source11", "source12", "source21", "source31", "source41", "action"
+    )

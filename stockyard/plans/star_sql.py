@@ -49,7 +49,7 @@ FROM ({_one_per_key('source41', ['source42'])})
 _FACT_ROWS = """
 SELECT source11, source12, source21, source31, source41 FROM (
   SELECT source11, source12, source21, source31, source41,
-         row_number() OVER (PARTITION BY source11 ORDER BY source12 ASC NULLS FIRST, source21, source31, source41) AS rn
+         row_number() OVER (PARTITION BY source11 ORDER BY source12 ASC NULLS LAST, source21, source31, source41) AS rn
   FROM star_feed WHERE source21 IS NOT NULL AND source31 IS NOT NULL AND source41 IS NOT NULL
 ) WHERE rn = 1
 """

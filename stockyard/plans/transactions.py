@@ -10,7 +10,9 @@ as well, so a user holding a large share of all rows is collapsed map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from stockyard.functions.columns import approx_distinct, round_half_up
 from stockyard.operators.dedup import keep_first
 from stockyard.operators.merge import upsert
 from stockyard.session import new_run_dir
-from stockyard.sources.files import overwrite_partitions, scan_raw, write_partitioned
+from stockyard.sources.files import create_or_append, overwrite_partitions, scan_raw, write_partitioned
 from stockyard.sources.tables import read_table, table_path
 from stockyard.sources.versions import VersionedTable
 
@@ -312,3 +314,49 @@ def load_history_query(spark: SparkSession, root: str) -> DataFrame:
     run_monthly_load(spark, table_path(root, "txn_raw"), table, f"{work}/run1")
     run_monthly_load(spark, table_path(root, "txn_raw"), table, f"{work}/run2")
     return table.history(5)
+
+
+def filter_counted(rows: DataFrame, conditions: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """Apply named conditions in turn: the rows that all of them keep, and the counts of each.
+
+    A condition that is NULL for a row rejects it.  All counts come from one pass.
+    """
+    kept, counts = F.lit(True), [F.count(F.lit(1)).alias("n0")]
+    for i, (_, condition) in enumerate(conditions, 1):
+        kept = kept & F.coalesce(condition, F.lit(False))
+        counts.append(F.count_if(kept).alias(f"n{i}"))
+    steps = [F.struct(F.lit(i).alias("step"), F.lit(name).alias("condition"), F.col(f"n{i - 1}").alias("rows_read"), F.col(f"n{i}").alias("rows_kept"), (F.col(f"n{i - 1}") - F.col(f"n{i}")).alias("rows_rejected")) for i, (name, _) in enumerate(conditions, 1)]
+    return rows.where(kept), rows.agg(*counts).select(F.inline(F.array(*steps)))
+
+
+def filter_counted_query(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of transactions with an event date, and of those with a positive amount."""
+    conditions = [("event_date present", F.col("event_date").isNotNull()), ("amount positive", F.col("amount_usd") > 0)]
+    return filter_counted(read_table(spark, root, "txn_raw"), conditions)[1]
+
+
+def monthly_create_or_append_query(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly table after two appended loads: earlier months, then a fresh roll-up."""
+    path = f"{new_run_dir(spark, 'monthly_append')}/txn_monthly"
+    create_or_append(read_table(spark, root, "txn_monthly").select(*MONTHLY_COLUMNS), path, ["year", "month"])
+    rollup = monthly_rollup(clean_transactions(read_landed(spark, table_path(root, "txn_raw"))))
+    create_or_append(rollup.select(*MONTHLY_COLUMNS), path, ["year", "month"])
+    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
+
+
+def reconcile_months(table: DataFrame, rollup: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Compare the monthly table with a fresh roll-up, month by month and country by country."""
+    keys = ["year", "month", "country"]
+    held = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("table_rows"), F.sum("total_eur").alias("table_eur"), F.max("unique_users").alias("users")).alias("t")
+    new = rollup.select(*keys, F.col("total_eur").alias("new_eur"), F.col("unique_users").alias("new_users")).alias("n")
+    both = held.join(new, reduce(lambda a, b: a & b, (F.col(f"t.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys)), "full")
+    rows = F.coalesce("table_rows", F.lit(0)).cast("long")
+    apart = (F.abs(F.col("table_eur") - F.col("new_eur")) > tolerance) | (F.col("table_eur").isNull() != F.col("new_eur").isNull()) | ~F.col("users").eqNullSafe(F.col("new_users"))
+    status = F.when(rows == 0, "missing").when(F.col("new_users").isNull(), "extra").when(rows > 1, "repeated").when(apart, "differs").otherwise("equal")
+    return both.select(*(F.coalesce(f"t.{k}", f"n.{k}").alias(k) for k in keys), rows.alias("table_rows"), "table_eur", "new_eur", "new_users", status.alias("status"))
+
+
+def monthly_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Months of the monthly table that drifted, are missing or are held twice."""
+    rollup = monthly_rollup(clean_transactions(read_landed(spark, table_path(root, "txn_raw"))))
+    return reconcile_months(read_table(spark, root, "txn_monthly"), rollup)

@@ -69,3 +69,29 @@ SELECT r.year, r.month, r.country, r.total_eur, r.unique_users FROM r
 WHERE NOT EXISTS (SELECT 1 FROM txn_monthly t
                   WHERE t.year = r.year AND t.month = r.month AND t.country IS NOT DISTINCT FROM r.country)
 """
+
+MONTHLY_CREATE_OR_APPEND_SQL = f"""
+SELECT year, month, country, total_eur, unique_users FROM txn_monthly
+UNION ALL
+SELECT year, month, country, total_eur, unique_users FROM ({MONTHLY_TRANSACTIONS_SQL})
+"""
+
+FILTER_COUNTED_SQL = """
+WITH n AS (
+  SELECT COUNT(*) AS a, COUNT(event_date) AS b, COUNT(*) FILTER (WHERE event_date IS NOT NULL AND amount_usd > 0) AS c FROM txn_raw
+)
+SELECT 1, 'event_date present', a, b, a - b FROM n
+UNION ALL
+SELECT 2, 'amount positive', b, c, b - c FROM n
+"""
+
+MONTHLY_RECONCILIATION_SQL = f"""
+WITH t AS (
+  SELECT year, month, country, COUNT(*) AS n, SUM(total_eur) AS eur, MAX(unique_users) AS users FROM txn_monthly GROUP BY ALL
+), r AS ({MONTHLY_TRANSACTIONS_SQL})
+SELECT COALESCE(t.year, r.year), COALESCE(t.month, r.month), COALESCE(t.country, r.country), COALESCE(t.n, 0), t.eur, r.total_eur, r.unique_users,
+       CASE WHEN t.n IS NULL THEN 'missing' WHEN r.year IS NULL THEN 'extra' WHEN t.n > 1 THEN 'repeated'
+            WHEN ABS(t.eur - r.total_eur) > 0.01 OR (t.eur IS NULL) <> (r.total_eur IS NULL) OR t.users <> r.unique_users THEN 'differs'
+            ELSE 'equal' END
+FROM t FULL JOIN r ON t.year = r.year AND t.month = r.month AND t.country IS NOT DISTINCT FROM r.country
+"""

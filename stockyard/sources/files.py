@@ -34,16 +34,16 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
     """Replace the table at ``path`` with one folder per value of ``cols``.
 
-    Rows are first clustered by the partition columns so each task writes few
-    files per partition instead of one file per partition and task.
+    Rows are first clustered by the partition columns, so a small partition is
+    one file; adaptive execution splits large ones among several tasks.
     """
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay untouched."""
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
@@ -51,6 +51,15 @@ def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
     )
 
 
+def create_or_append(df: DataFrame, path: str, cols: list[str]) -> None:
+    """Append ``df`` to the table at ``path``, partitioned by ``cols``; create it if absent.
+
+    Rows of earlier loads are never touched.  A load without rows still creates
+    the table.
+    """
+    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, columns: list[str]) -> int:
     """Append the named columns of ``df`` to the table at ``path``.
 

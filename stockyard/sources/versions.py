@@ -91,7 +91,7 @@ class VersionedTable:
         previous = self.latest_load()
         load_id = 0 if previous is None else previous + 1
         obs = Observation(f"publish_{load_id}")
-        out = df.repartition(*self.partition_cols) if self.partition_cols else df
+        out = df.hint("rebalance", *self.partition_cols) if self.partition_cols else df
         out = out.observe(obs, F.count(F.lit(1)).alias("n"))
         writer = out.write.mode("overwrite")
         if self.partition_cols:

@@ -1,8 +1,8 @@
 """Customer dimension merged micro-batch by micro-batch from a streaming feed.
 
 Each micro-batch is merged into the latest published version of the
-dimension and published as the next version, with the batch id in its audit
-row.  A batch whose id is already published is skipped, so a restart from the
+dimension and published as the next version, with the stream's checkpoint and
+the batch id in its audit row.  A batch that is already published is skipped, so a restart from the
 checkpoint applies no batch twice; surrogate keys are derived from the
 business key, so a key inserted once keeps its key forever.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.plans.star import CUSTOMERS, merge_dim
-from stockyard.session import new_run_dir
+from stockyard.session import cut_lineage, new_run_dir
 from stockyard.sources.tables import read_table
 from stockyard.sources.versions import VersionedTable
 from stockyard.streaming.common import file_stream, run_available
@@ -21,12 +21,13 @@ from stockyard.streaming.common import file_stream, run_available
 FEED_SCHEMA = ", ".join(f"source{i} string" for i in (11, 12, 21, 22, 23, 31, 32, 33, 41, 42))
 
 
-def _published_batches(table: VersionedTable) -> set:
+def _is_published(table: VersionedTable, stream: str, batch_id: int) -> bool:
+    """Whether this stream's batch is in the table; other streams number their batches too."""
     audit = table.audit()
     if audit is None:
-        return set()
-    rows = audit.select(F.try_element_at("summary", F.lit("batch-id")).alias("b")).where("b IS NOT NULL").collect()
-    return {int(r["b"]) for r in rows}
+        return False
+    entry = lambda name: F.try_element_at("summary", F.lit(name))
+    return not audit.where((entry("stream") == stream) & (entry("batch-id") == str(batch_id))).isEmpty()
 
 
 def stream_dimension_merge(spark: SparkSession, feed_pattern: str, table: VersionedTable, checkpoint: str, files_per_batch=None) -> None:
@@ -36,11 +37,11 @@ def stream_dimension_merge(spark: SparkSession, feed_pattern: str, table: Versio
     rows = feed.where(F.col("source21").isNotNull()).select("source21", "source22", "source23")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _published_batches(table):
+        if _is_published(table, checkpoint, batch_id):
             return
-        merged = merge_dim(batch, table.read(), CUSTOMERS)
+        merged = cut_lineage(merge_dim(batch, table.read(), CUSTOMERS), "merged-batch")
         counts = merged.groupBy("action").count().collect()
-        summary = {"batch-id": batch_id, **{f"{r['action']}-records": r["count"] for r in counts}}
+        summary = {"stream": checkpoint, "batch-id": batch_id, **{f"{r['action']}-records": r["count"] for r in counts}}
         summary["added-records"] = summary.get("insert-records", 0)
         table.publish(merged.drop("action"), "merge", summary)
 

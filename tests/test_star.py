@@ -64,9 +64,8 @@ def test_planted_defects_are_caught(spark, tmp_path):
         [("k1", "C1", "Ann", "S1"), ("k2", "C2", "Bea", "S2"), ("k2", "C9", "Old", None)],
         "dest2_cle_primaire_auto_incremente string, source21 string, source22 string, source23 string",
     )
-    assert [r[0] for r in star.dq_missing(feed, dest2).collect()] == [None, "C4"] or sorted(
-        star.dq_missing(feed, dest2).collect(), key=str
-    )
+    missing = {r["source21"] for r in star.dq_missing(feed, dest2).collect()}
+    assert missing == {r["source21"] for r in feed.collect()} - {"C1", "C2", "C9"}
     assert {r["source21"] for r in star.dq_orphans(feed, dest2).collect()} == {"C9"}
     assert {(r["key_kind"], r["key_value"]) for r in star.dq_unique(dest2).collect()} == {("primary", "k2")}
     assert {r["table_name"]: r["n_blank"] for r in star.dq_blank(feed, dest2).collect()} == {"star_feed": 1, "dest2": 0}
@@ -76,3 +75,18 @@ def test_planted_defects_are_caught(spark, tmp_path):
     merged = star.merge_dim(feed, dest2, star.CUSTOMERS)
     actions = {r["source21"]: r["action"] for r in merged.collect()}
     assert actions == {"C1": "unchanged", "C2": "update", "C9": "retained", "C4": "insert"}
+
+
+def test_second_load_builds_on_the_first(spark, tmp_path):
+    names = [f"source{i}" for i in (11, 12, 21, 22, 23, 31, 32, 33, 41, 42)]
+    feed = lambda *rows: spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    row = lambda fact, customer: (fact, "OPEN", customer, "n", "s", "A", "a", "b", "P", "p")
+    dest2 = spark.createDataFrame([], star.CUSTOMERS.schema())
+    first = star.load_star(spark, feed(row("F1", "C1")), dest2, str(tmp_path))
+    before = {r["source11"]: r["fact_pk"] for r in star.fact_with_business_keys(first).collect()}
+    for _ in range(2):  # the repeat changes nothing
+        second = star.load_star(spark, feed(row("F2", "C2")), dest2, str(tmp_path))
+        after = {r["source11"]: (r["fact_pk"], r["source21"]) for r in star.fact_with_business_keys(second).collect()}
+        assert {k: v[1] for k, v in after.items()} == {"F1": "C1", "F2": "C2"} and after["F1"][0] == before["F1"]
+        assert second.dims["dest2"].count() == 2
+    assert {r["source11"]: r["action"] for r in second.actions.collect()} == {"F1": "retained", "F2": "unchanged"}
