@@ -36,7 +36,6 @@ SHARED, OF = 3, 4
 BUCKET_POSTINGS = 2_000_000
 #: Groups up to this size compare all their members; larger ones are skipped where that is safe.
 COLD_GROUP = 24
-SKETCH_BITS = 2048
 #: Members of a larger group that are compared with as many others at a time.
 CROWD_BLOCK = 4000
 
@@ -110,12 +109,14 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> list[int]:
-    """2048 bits, each the parity of the shingles that fall on it.
+    """A bit for each element at least, each the parity of the shingles that fall on it.
 
     Every element in which two sets differ flips one bit, so two sketches never
-    differ in more bits than the sets do in elements.
+    differ in more bits than the sets do in elements.  The halves of a sketch,
+    combined by exclusive or, are the sketch of half the length.
     """
-    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    bits = max(512, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64).tolist()
 
 
@@ -249,7 +250,9 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _across(table: pa.Table) -> pa.Table:
     """Pairs between two blocks of a large group, or inside one, that sizes, sketches and components leave open."""
     name, root, size, block = (table[c].to_numpy() for c in ("name", "root", "n_shingles", "own"))
-    sketch = table["sketch"].combine_chunks().values.to_numpy().reshape(-1, SKETCH_BITS // 64).view(np.uint64)
+    sketches = table["sketch"].to_pylist()
+    shortest = min(map(len, sketches))
+    sketch = np.stack([np.bitwise_xor.reduce(np.array(x, np.int64).reshape(-1, shortest)) for x in sketches]).view(np.uint64)
     first, second = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
     left, right = [], []
     for at in range(0, len(first), 128):
@@ -272,8 +275,11 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     known = sets.select("set_id", "n_shingles", "sketch")
     sized = pairs.join(known.toDF("a", "na", "sa"), "a").join(known.toDF("b", "nb", "sb"), "b")
-    apart = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
-    near = (OF * F.least("na", "nb") >= SHARED * F.greatest("na", "nb")) & ((OF + SHARED) * apart <= (OF - SHARED) * (F.col("na") + F.col("nb")))
+    words = F.least(F.size("sa"), F.size("sb"))
+    half = lambda s: F.when(F.size(s) > words, F.zip_with(F.slice(s, 1, words), F.slice(s, words + 1, words), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(s))
+    apart = F.aggregate(F.zip_with(half("sa"), half("sb"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, n: t + n)
+    sized = sized.where(OF * F.least("na", "nb") >= SHARED * F.greatest("na", "nb"))
+    near = ((OF + SHARED) * apart <= (OF - SHARED) * (F.col("na") + F.col("nb")))
     pairs = cut_lineage(sized.where(near).select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets, "set_id").select("set_id", F.col("doc_id").alias("wanted_id"))
     wanted = counted_side(wanted, "wanted")
