@@ -156,7 +156,7 @@ def test_grid_spatial_join_equals_brute_force(spark, sf0001):
 
 
 def test_region_assignment_is_metric(spark):
-    # Region 11 as a made-up rectangle; the zone is inside it in degrees only.
+    # Region 11 is a rectangle; the zone is inside it in degrees only.
     regions = spark.createDataFrame([(1, "11", "IDF", rect(1.5, 48.0, 3.5, 49.5))], "priority int, code_region string, nom_region string, geom_wkt string")
     regions = regions.select("priority", "code_region", "nom_region", to_lambert93(G.parse_wkt(F.col("geom_wkt"))).alias("geom"))
     z = Z.repaired_zones(Z.accepted_zones(zones_of(spark, [("edge", rect(2.49, 48.001, 2.51, 48.002)), ("paris", rect(2.3, 48.9, 2.4, 49.0)), ("norway", rect(10, 60, 11, 61))])))
