@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.geometry import GEOMETRY, parse_wkt
@@ -11,7 +13,7 @@ from stockyard.operators.topology import edge_table, even_odd_boundary, validity
 from stockyard.session import cut_lineage
 
 
-def repair(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
+def repair(df: DataFrame, id_col: str, geom_col: str, project: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add ``is_valid``, ``repaired`` (geometry) and ``repaired_wkt`` (NULL when valid).
 
     Valid geometries are left untouched.  Invalid ones become the areal part
@@ -21,20 +23,27 @@ def repair(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
     whose pieces are split and classified by Spark joins; the final linking
     of each geometry's boundary pieces into rings is a grouped pandas step.
     ``id_col`` must identify rows uniquely.
+
+    With ``project``, ``metric`` is the region of the projected vertices.
+    Edges are straight in the projection, so they cross at other points than
+    in the stored coordinates; both regions come from one overlay.
     """
     flagged = cut_lineage(validity(df, id_col, geom_col))
-    invalid = flagged.where(~F.col("is_valid")).select(id_col, geom_col)
-    boundary = even_odd_boundary(edge_table(invalid, id_col, geom_col))
-    linked = boundary.select(F.col("zid").cast("string").alias("zid"), "ax", "ay", "bx", "by").groupBy("zid").applyInPandas(
-        chain_group, OUTPUT_SCHEMA
-    )
-    fixed = invalid.select(F.col(id_col).cast("string").alias("__zid")).join(
-        linked, F.col("__zid") == F.col("zid"), "left"
-    ).select("__zid", F.coalesce(F.col("wkt"), F.lit("POLYGON EMPTY")).alias("__wkt"))
-    out = flagged.join(fixed, flagged[id_col].cast("string") == fixed["__zid"], "left")
-    empty = F.array().cast(GEOMETRY)
-    return out.select(
-        *[flagged[c] for c in flagged.columns],
-        F.when(F.col("is_valid"), F.col(geom_col)).otherwise(F.coalesce(parse_wkt(F.col("__wkt")), empty)).alias("repaired"),
-        F.when(~F.col("is_valid"), F.col("__wkt")).alias("repaired_wkt"),
-    )
+    invalid = flagged.where(~F.col("is_valid"))
+    outline = F.col(geom_col)
+    frames = [outline] if project is None else [outline, project(outline)]
+    key = F.col(id_col).cast("string")
+    drawn = invalid.select(key.alias("__zid"), F.posexplode(F.array(*frames)).alias("frame", "g"))
+    boundary = even_odd_boundary(edge_table(drawn.select(F.concat_ws(":", F.col("frame").cast("string"), "__zid").alias("zid"), "g"), "zid", "g"))
+    linked = boundary.groupBy("zid").applyInPandas(chain_group, OUTPUT_SCHEMA)
+    of_frame = lambda n: F.max(F.when(F.col("zid").startswith(f"{n}:"), F.col("wkt")))
+    fixed = linked.groupBy(F.substring("zid", 3, 2**31 - 1).alias("__zid")).agg(of_frame(0).alias("__wkt"), of_frame(1).alias("__metric"))
+    out = flagged.join(fixed, key == F.col("__zid"), "left")
+    region = lambda wkt: F.coalesce(parse_wkt(F.col(wkt)), F.array().cast(GEOMETRY))
+    columns = [
+        F.when(F.col("is_valid"), outline).otherwise(region("__wkt")).alias("repaired"),
+        F.when(~F.col("is_valid"), F.coalesce("__wkt", F.lit("POLYGON EMPTY"))).alias("repaired_wkt"),
+    ]
+    if project is not None:
+        columns.append(F.when(F.col("is_valid"), project(outline)).otherwise(region("__metric")).alias("metric"))
+    return out.select(*[flagged[c] for c in flagged.columns], *columns)

@@ -90,17 +90,22 @@ def link_rings(pieces: list[tuple[float, float, float, float]]) -> list[np.ndarr
     return rings
 
 
-def polygons_from_rings(rings: list[np.ndarray], min_area: float = 0.0) -> list[list[np.ndarray]]:
+def _length(r: np.ndarray) -> float:
+    return float(np.hypot(*np.diff(r, axis=0).T).sum())
+
+
+def polygons_from_rings(rings: list[np.ndarray], min_width: float = 0.0) -> list[list[np.ndarray]]:
     """Counter-clockwise rings are shells, clockwise ones holes of the smallest shell holding them.
 
-    Rings whose area is not above ``min_area`` are dropped.
+    Rings that are nowhere wider than about ``min_width`` are dropped.
     """
     shells, holes = [], []
     for r in rings:
         a = _ring_area(r)
-        if a > min_area:
+        sliver = min_width * _length(r) / 2
+        if a > sliver:
             shells.append((a, r))
-        elif a < -min_area:
+        elif a < -sliver:
             holes.append(r)
     shells.sort(key=lambda s: s[0])
     polys = [[r] for _, r in shells]
@@ -140,17 +145,17 @@ def chain_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 CHECKED_SCHEMA = "zid string, wkt string"
-# Loops smaller than this (square metres) are rounding debris of metric outlines.
-METRIC_MIN_AREA = 1.0
+# Loops thinner than this (metres) are rounding debris of metric outlines.
+METRIC_MIN_WIDTH = 0.001
 
 
 def _metric_polys(pdf: pd.DataFrame):
     pieces = list(zip(pdf["ax"].to_numpy(), pdf["ay"].to_numpy(), pdf["bx"].to_numpy(), pdf["by"].to_numpy()))
-    return polygons_from_rings(link_rings(pieces), METRIC_MIN_AREA)
+    return polygons_from_rings(link_rings(pieces), METRIC_MIN_WIDTH)
 
 
 def chain_metric_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """``chain_group`` for metric outlines: loops under a square metre are dropped."""
+    """``chain_group`` for metric outlines: loops thinner than a millimetre are dropped."""
     return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [to_wkt(_metric_polys(pdf))]})
 
 

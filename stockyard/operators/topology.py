@@ -21,6 +21,7 @@ computed by a join of test points with the edges of the same geometry.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -200,8 +201,8 @@ def validity(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
     or zero area, when a ring crosses or touches itself (consecutive edges
     only share their common vertex), when two rings cross, overlap or touch
     at more than one point, when a hole is not inside its shell or lies
-    inside another hole, or when two polygons have overlapping interiors.
-    Interior connectivity through chains of touching holes is not tested.
+    inside another hole, when rings that touch in a closed chain cut the
+    interior of a polygon, or when two polygons have overlapping interiors.
     """
     from stockyard.operators.planar import ring_signed_areas
 
@@ -216,8 +217,9 @@ def validity(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
         | (same_ring & (F.col("kind") == "touch") & ~shared_vertex)
     )
     bad_pairs = pairs.where(bad_pair).select(F.col("l_zid").alias("zid")).distinct()
+    ring_touches = pairs.where(~same_ring & (F.col("l_part") == F.col("r_part")) & (F.col("kind") == "touch"))
     touches = (
-        pairs.where(~same_ring & (F.col("l_part") == F.col("r_part")) & (F.col("kind") == "touch"))
+        ring_touches
         .groupBy("l_zid", "l_part", "l_ring", "r_ring")
         .agg(F.count_distinct("tx", "ty").alias("n"))
         .where(F.col("n") > 1)
@@ -232,11 +234,43 @@ def validity(df: DataFrame, id_col: str, geom_col: str) -> DataFrame:
         ).alias("too_few"),
     ).where(F.col("zero_area") | F.col("too_few")).select("zid")
     nesting = _nesting_violations(edges)
-    bad = bad_pairs.unionByName(touches).unionByName(degenerate).unionByName(nesting).distinct()
+    bad = bad_pairs.unionByName(touches).unionByName(degenerate).unionByName(nesting).unionByName(_cut_interiors(ring_touches)).distinct()
     flagged = df.join(bad.withColumn("__bad", F.lit(True)), df[id_col] == bad["zid"], "left")
     return flagged.select(*[df[c] for c in df.columns], F.col("__bad").isNull().alias("is_valid"))
 
 
+def _closed_chain(touches: pd.DataFrame) -> pd.DataFrame:
+    """The polygon's id if its rings and their touch points form a cycle, else no row."""
+    parent: dict = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    closed = False
+    for ring, x, y in zip(touches["ring"], touches["tx"], touches["ty"]):
+        a, b = find(ring), find((x, y))
+        closed |= a == b
+        parent[a] = b
+    return touches[["zid"]].head(int(closed))
+
+
+def _cut_interiors(ring_touches: DataFrame) -> DataFrame:
+    """Geometries with a polygon whose rings touch in a closed chain, so that its interior falls apart.
+
+    A chain needs three touch points, which few polygons have; the touches of
+    one polygon are followed in one group.
+    """
+    polygon = ["l_zid", "l_part"]
+    several = ring_touches.groupBy(*polygon).agg(F.count_distinct("tx", "ty").alias("n")).where("n >= 3").select(*polygon)
+    meets = ring_touches.join(several, polygon).select(
+        F.col("l_zid").alias("zid"), F.col("l_part").alias("part"), F.explode(F.array("l_ring", "r_ring")).alias("ring"), "tx", "ty"
+    ).distinct()
+    return meets.groupBy("zid", "part").applyInPandas(_closed_chain, f"zid {meets.schema['zid'].dataType.simpleString()}")
+
+
 def _nesting_violations(edges: DataFrame) -> DataFrame:
     """Geometries whose holes or polygons are wrongly nested.
 

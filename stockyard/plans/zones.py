@@ -14,7 +14,7 @@ the WKT, so repeated rows collapse and distinct outlines stay apart):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import geometry as G
@@ -50,6 +50,11 @@ def with_reject_reason(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, G.reject_reason(F.col("code_zone"), F.col("geom_wkt")).alias("reject_reason"))
 
 
+def zone_id() -> Column:
+    """Names a distinct (code_zone, geom_wkt)."""
+    return F.md5(F.concat_ws("\u0001", "code_zone", "geom_wkt"))
+
+
 def accepted_zones(raw: DataFrame) -> DataFrame:
     """Accepted zones, one per distinct (code_zone, geom_wkt), with ``zid``, ``geom`` and ``multi``.
 
@@ -64,7 +69,7 @@ def accepted_zones(raw: DataFrame) -> DataFrame:
         ok, ["code_zone", "geom_wkt"], [F.asc_nulls_first("nom_zone"), F.asc_nulls_first("type_zone"), F.asc_nulls_first("population")]
     )
     return ok.select(
-        F.md5(F.concat_ws("\u0001", "code_zone", "geom_wkt")).alias("zid"),
+        zone_id().alias("zid"),
         *RAW_COLUMNS,
         "geom",
         (G.wkt_kind(F.col("geom_wkt")) == "MULTIPOLYGON").alias("multi"),
@@ -72,18 +77,21 @@ def accepted_zones(raw: DataFrame) -> DataFrame:
 
 
 def repaired_zones(zones: DataFrame) -> DataFrame:
-    """Accepted zones plus ``is_valid``, ``repaired`` and ``repaired_wkt`` (materialised)."""
-    return cut_lineage(repair(zones, "zid", "geom"))
+    """Accepted zones plus ``is_valid``, ``repaired``, ``repaired_wkt`` and ``metric`` (materialised).
 
+    ``metric`` is the zone's region in Lambert-93, with edges straight in
+    metres; measures, buffers and region assignment all start from it.
+    """
+    return cut_lineage(repair(zones, "zid", "geom", to_lambert93))
 
-def zone_measures(zones: DataFrame, geom_col: str = "repaired") -> DataFrame:
+
+def zone_measures(zones: DataFrame, geom_col: str = "metric") -> DataFrame:
     """Measures in Lambert-93: area, km², perimeter, centroid (degrees) and bounds.
 
     Intermediate results are separate columns so each nested array
     expression is evaluated once per row.
     """
-    staged = zones.withColumn("__proj", to_lambert93(F.col(geom_col)))
-    staged = staged.withColumn("__m", measures(F.col("__proj"))).withColumn("__b", G.bounds(F.col("__proj")))
+    staged = zones.withColumn("__m", measures(F.col(geom_col))).withColumn("__b", G.bounds(F.col(geom_col)))
     staged = staged.withColumn("__c", lambert93_inverse(F.col("__m.cx"), F.col("__m.cy")))
     m, b, c = F.col("__m"), F.col("__b"), F.col("__c")
     area = round_half_even(m["area"], 2)
@@ -183,28 +191,31 @@ def read_regions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def region_pairs(zones: DataFrame, regions: DataFrame, geom_col: str = "repaired") -> DataFrame:
+def region_pairs(zones: DataFrame, regions: DataFrame, geom_col: str = "metric") -> DataFrame:
     """(zid, priority, code_region, nom_region) for every region sharing a point with a zone, in Lambert-93."""
     from stockyard.operators.spatial import intersecting_pairs
 
-    z = zones.select("zid", to_lambert93(F.col(geom_col)).alias("geom"))
+    z = zones.select("zid", F.col(geom_col).alias("geom"))
     pairs = intersecting_pairs(z, "zid", regions, "priority")
     return pairs.select(F.col("lid").alias("zid"), F.col("rid").alias("priority")).join(
         regions.select("priority", "code_region", "nom_region"), "priority"
     )
 
 
-def assign_region(zones: DataFrame, regions: DataFrame | None, geom_col: str = "repaired") -> DataFrame:
-    """Zones with the lowest-priority matching region (NULLs when none, or no region table)."""
+def best_regions(zones: DataFrame, regions: DataFrame | None, geom_col: str = "metric") -> DataFrame:
+    """(zid, priority, code_region, nom_region): the matching region with the lowest priority number.
+
+    Zones without a match have no row; without a region table there are none.
+    """
     if regions is None:
-        return zones.select(
-            "*", F.lit(None).cast("int").alias("priority"), F.lit(None).cast("string").alias("code_region"),
-            F.lit(None).cast("string").alias("nom_region"),
-        )
-    best = region_pairs(zones, regions, geom_col).groupBy("zid").agg(
-        F.min_by(F.struct("priority", "code_region", "nom_region"), F.col("priority")).alias("r")
-    )
-    return zones.join(best, "zid", "left").select(*zones.columns, "r.priority", "r.code_region", "r.nom_region")
+        return zones.sparkSession.createDataFrame([], "zid string, priority int, code_region string, nom_region string")
+    region = F.struct("priority", "code_region", "nom_region")
+    return region_pairs(zones, regions, geom_col).groupBy("zid").agg(F.min_by(region, F.col("priority")).alias("r")).select("zid", "r.*")
+
+
+def assign_region(zones: DataFrame, regions: DataFrame | None, geom_col: str = "metric") -> DataFrame:
+    """Zones with their region's columns (NULLs when none matches, or no region table)."""
+    return zones.join(best_regions(zones, regions, geom_col), "zid", "left").select(*zones.columns, "priority", "code_region", "nom_region")
 
 
 def zone_region_assign_query(spark: SparkSession, root: str) -> DataFrame:
@@ -223,22 +234,25 @@ def zone_region_spatial_join_query(spark: SparkSession, root: str) -> DataFrame:
 BUFFER_METRES = 500.0
 
 
-def zone_buffers(zones: DataFrame, distance: float = BUFFER_METRES, geom_col: str = "repaired") -> DataFrame:
-    """Zones with ``buffer_wkt`` (WGS84) and ``buffer_area_m2`` (Lambert-93) of the grown outline."""
+def buffer_outlines(zones: DataFrame, distance: float = BUFFER_METRES, geom_col: str = "metric") -> DataFrame:
+    """(zid, buffer_wkt, buffer_area_m2): the grown outline in WGS84 and its area in Lambert-93."""
     from stockyard.functions.projection import from_lambert93
     from stockyard.operators.buffer import buffer_geometries
 
-    proj = zones.select("zid", to_lambert93(F.col(geom_col)).alias("__g"))
-    buf = cut_lineage(buffer_geometries(proj, "zid", "__g", distance))
+    buf = cut_lineage(buffer_geometries(zones.select("zid", geom_col), "zid", geom_col, distance))
     buf = buf.withColumn("__m", measures(F.col("buffer")))
-    out = buf.select(
+    return buf.select(
         "zid",
         F.when(F.size("buffer") == 0, F.lit("POLYGON EMPTY"))
         .otherwise(G.to_wkt(from_lambert93(F.col("buffer")), F.size("buffer") > 1, 10, True))
         .alias("buffer_wkt"),
         F.col("__m.area").alias("buffer_area_m2"),
     )
-    return zones.join(out, "zid", "left")
+
+
+def zone_buffers(zones: DataFrame, distance: float = BUFFER_METRES, geom_col: str = "metric") -> DataFrame:
+    """Zones with the columns of ``buffer_outlines``."""
+    return zones.join(buffer_outlines(zones, distance, geom_col), "zid", "left")
 
 
 def zone_buffer_query(spark: SparkSession, root: str) -> DataFrame:
@@ -260,28 +274,38 @@ ENRICHED_TYPES = {
 }
 
 
-def zone_simplified(zones: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, geom_col: str = "repaired") -> DataFrame:
-    """Zones with ``geom_simplifiee_wkt``: the simplified repaired outline in WGS84."""
+def simplified_outlines(zones: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, geom_col: str = "repaired") -> DataFrame:
+    """(zid, geom_simplifiee_wkt): the simplified repaired outline in WGS84."""
     from stockyard.operators.simplify import simplify
 
     simp = cut_lineage(simplify(zones.select("zid", geom_col), "zid", geom_col, tolerance))
-    out = simp.select(
+    return simp.select(
         "zid",
         F.when(F.size("simplified") == 0, F.lit("POLYGON EMPTY"))
         .otherwise(G.to_wkt(F.col("simplified"), F.size("simplified") > 1, 6, True))
         .alias("geom_simplifiee_wkt"),
     )
-    return zones.join(out, "zid", "left")
+
+
+def zone_simplified(zones: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, geom_col: str = "repaired") -> DataFrame:
+    """Zones with ``geom_simplifiee_wkt``."""
+    return zones.join(simplified_outlines(zones, tolerance, geom_col), "zid", "left")
 
 
 def enrich(zones: DataFrame, regions: DataFrame | None, crs_metric: str = CRS_METRIC, crs_storage: str = CRS_STORAGE) -> DataFrame:
     """The twenty-column enriched record of each accepted zone (plus ``zid``)."""
-    z = repaired_zones(zones)
-    z = zone_measures(z)
-    z = export_wkt(z)
-    z = zone_simplified(z)
-    z = zone_buffers(z)
-    z = assign_region(z, regions)
+    return enrich_repaired(repaired_zones(zones), regions, crs_metric, crs_storage)
+
+
+def enrich_repaired(zones: DataFrame, regions: DataFrame | None, crs_metric: str = CRS_METRIC, crs_storage: str = CRS_STORAGE) -> DataFrame:
+    """``enrich`` for zones that ``repaired_zones`` has prepared.
+
+    Simplification, buffers and regions each read only the geometry they need
+    from the repaired table, and meet the measured records in one place.
+    """
+    z = export_wkt(zone_measures(zones)).drop("geom", "repaired", "repaired_wkt", "metric")
+    for part in (simplified_outlines(zones), buffer_outlines(zones), best_regions(zones, regions)):
+        z = z.join(part, "zid", "left")
     return z.select(
         "zid",
         "code_zone", "nom_zone", "type_zone", "population",

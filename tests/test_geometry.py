@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import geometry as G
 from stockyard.functions.projection import lambert93, to_lambert93, web_mercator
 from stockyard.operators import topology as T
+from stockyard.operators.simplify import _meeting_rings, simplify, simplify_geometry
 from stockyard.operators.spatial import intersecting_pairs
 from stockyard.plans import zones as Z
 
@@ -63,6 +64,9 @@ VALIDITY = [
     ("self_touch", "POLYGON ((0 0, 4 0, 4 4, 2 0, 0 4, 0 0))", False),
     ("flat", "POLYGON ((0 0, 1 0, 2 0, 0 0))", False),
     ("near_collinear", "POLYGON ((0 0, 1 0.0000001, 2 0, 3 0, 3 3, 0 3, 0 0))", True),
+    ("holes_cut_the_interior", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (0 5, 2 7, 5 5, 2 3, 0 5), (5 5, 8 7, 10 5, 8 3, 5 5))", False),
+    ("holes_touch_in_a_row", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (0 5, 2 7, 5 5, 2 3, 0 5), (5 5, 8 7, 9 5, 8 3, 5 5))", True),
+    ("three_rings_at_one_point", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (0 5, 2 9, 3 9, 0 5), (0 5, 3 2, 2 1, 0 5))", True),
     ("nested_holes", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (1 1, 1 9, 9 9, 9 1, 1 1), (2 2, 2 3, 3 3, 3 2, 2 2))", False),
 ]
 
@@ -239,3 +243,43 @@ def test_regions_of_any_part_and_of_flat_shapes(spark):
         found = {tuple(r) for r in intersecting_pairs(a, ai, b, bi, "g", 1000.0).collect()}
         assert found == ({("second", "r"), ("first", "r")} if a is left else {("r", "second"), ("r", "first")})
     assert {r["id"] for r in buffer_geometries(left, "id", "g", 500.0).where("buffer is not null").collect()} >= {"first", "second"}
+
+
+def test_crossing_outline_is_measured_in_metres(spark):
+    corners = [(2.0, 48.0), (2.1, 48.1), (2.1, 48.0), (2.0, 48.1)]
+    text = ", ".join(f"{x} {y}" for x, y in [*corners, corners[0]])
+    got = Z.zone_measures(Z.repaired_zones(Z.accepted_zones(zones_of(spark, [("bow", f"POLYGON (({text}))")])))).first()
+    df = spark.createDataFrame(corners, "x double, y double").select(lambert93(F.col("x"), F.col("y")).alias("p"))
+    a, b, c, d = (np.array([r["p"]["x"], r["p"]["y"]]) for r in df.collect())
+    cross = lambda u, v: u[0] * v[1] - u[1] * v[0]
+    m = a + (b - a) * cross(c - a, d - c) / cross(b - a, d - c)
+    area = sum(abs(cross(q - p, r - p)) / 2 for p, q, r in ((a, m, d), (m, b, c)))
+    around = sum(np.hypot(*(p - q)) for p, q in ((a, b), (b, c), (c, d), (d, a)))
+    assert got["aire_m2"] == pytest.approx(area, abs=0.0101) and got["perimetre_m"] == pytest.approx(around, abs=0.0101)
+
+
+def test_repair_of_a_cut_interior_is_valid(spark):
+    wkt = next(w for k, w, _ in VALIDITY if k == "holes_cut_the_interior")
+    z = Z.repaired_zones(Z.accepted_zones(zones_of(spark, [("cut", wkt)])))
+    assert not z.first()["is_valid"] and len(z.first()["repaired"]) == 2
+    assert T.validity(z.select("zid", F.col("repaired").alias("g")), "zid", "g").first()["is_valid"]
+
+
+def _points(ring):
+    return [{"x": float(x), "y": float(y)} for x, y in ring]
+
+
+def test_simplify_drops_a_flat_vertex_of_any_ring(spark):
+    four = [(0, 0), (1, 0.00001), (2, 0), (1, 2), (0, 0)]
+    rows = [("four", [[_points(four)]]), ("square", [[_points([(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)])]]), ("none", [])]
+    got = {r["k"]: r["simplified"] for r in simplify(spark.createDataFrame(rows, f"k string, g {G.GEOMETRY}"), "k", "g", 0.0001).collect()}
+    assert len(got["four"][0][0]) == 4 and len(got["square"][0][0]) == 5 and got["none"] == []
+
+
+def test_simplified_rings_do_not_meet(spark):
+    # A hole's corner lies in a shallow bay of the shell, which simplification alone would cut off.
+    shell = [(0, 0), (5, -0.9), (10, 0), (10, 10), (0, 10), (0, 0)]
+    hole = [(5, -0.5), (4, 3), (5, 3.1), (6, 3), (5, -0.5)]
+    out = simplify_geometry([[_points(shell), _points(hole)]], 1.0)
+    assert len(out[0][0]) == len(shell)
+    assert not _meeting_rings([np.array([[v["x"], v["y"]] for v in r]) for r in out[0]])
