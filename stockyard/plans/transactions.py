@@ -66,7 +66,11 @@ def dedup_transactions(raw: DataFrame) -> DataFrame:
 
 def clean_transactions(raw: DataFrame, rate: float = USD_TO_EUR) -> DataFrame:
     """Drop rows without event date, de-duplicate, add year, month and amount_eur."""
-    kept = dedup_transactions(raw.where(F.col("event_date").isNotNull()))
+    return with_month_and_euros(dedup_transactions(raw.where(F.col("event_date").isNotNull())), rate)
+
+
+def with_month_and_euros(kept: DataFrame, rate: float = USD_TO_EUR) -> DataFrame:
+    """Transactions with the year and month of their event, and amount_eur."""
     return kept.select(
         *RAW_COLUMNS,
         F.year("event_date").alias("year"),

@@ -1,11 +1,14 @@
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockyard.plans import shop, shop_load, star, transactions
+from stockyard.plans.transactions import RAW_SCHEMA
 from stockyard.sources import catalog
 from stockyard.sources.versions import VersionedTable
-from stockyard.streaming import dimensions, points as points_stream, shop as shop_stream, transactions as txn_stream
+from stockyard.streaming import corrections, dimensions, points as points_stream, shop as shop_stream, transactions as txn_stream
 
 from conftest import assert_rows_equal
 
@@ -95,3 +98,24 @@ def test_table_preview_returns_sample_and_schema(spark, sf0001):
     summary, sample, schema = catalog.table_preview(spark.read.parquet(f"{sf0001}/purchases.parquet"), 3, ["year", "month"])
     row = summary.first()
     assert row["n_columns"] == 10 and row["sample_rows"] == 3 and sample.count() == 3 and len(schema.fields) == 10
+
+
+def test_stream_forgets_transactions_after_the_correction_delay(spark, tmp_path):
+    # Made-up landings of three transactions; number 1 comes back after its delay has passed.
+    day = lambda n: datetime.date(2024, 1, 1) + datetime.timedelta(n)
+    landed = [(1, 5, 10.0, 0), (2, 6, None, 1), (1, 5, 20.0, 10), (1, 5, 30.0, 30), (3, 7, 1.0, 31), (1, 5, 40.0, 31), (2, 6, 5.0, 80), (1, 5, 50.0, 90)]
+    source = tmp_path / "in"
+    for k in range(0, len(landed), 2):
+        rows = [(t, day(0), user, "FR", amount, day(n)) for t, user, amount, n in landed[k : k + 2]]
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(str(source))
+        out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+        corrections.stream_openings(spark, f"{source}/*.parquet", out, checkpoint)  # a restart for every delivery
+    corrections.stream_openings(spark, f"{source}/*.parquet", out, checkpoint)
+    (total,) = corrections.rollup_from_openings(spark, out).collect()
+    assert total["total_eur"] == pytest.approx(0.92 * (30 + 40 + 50 + 1 + 5)) and total["unique_users"] == 3
+
+
+def test_stream_with_short_corrections_equals_the_batch_rollup(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    corrections.stream_openings(spark, f"{odd}/txn_raw*.parquet", out, str(tmp_path / "checkpoint"), delay=100_000)
+    assert_rows_equal(corrections.rollup_from_openings(spark, out).collect(), transactions.monthly_transactions_query(spark, odd).collect())
