@@ -183,6 +183,15 @@ def test_similar_lines_find_changed_copies(spark):
     assert kept == {(1, 0): True, (1, 1): True, (2, 0): False, (3, 0): False, (4, 0): True}
 
 
+def test_similar_lines_read_every_character(spark):
+    # Lines made up for this test: a short one with a changed letter, and long words that differ only at the end.
+    short = "seven old wooden boats lay on the cold river bank at noon"
+    link = "https://example.org/a/long/address/of/a/page/"
+    rows = [(1, short), (2, short.replace("cold", "gold")), (3, link + "that-tells-of-the-summer-in-the-far-north"), (4, link + "where-buyers-compare-kitchen-knives-quickly")]
+    kept = {r["doc_id"]: r["kept"] for r in similar_lines.similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: True, 2: False, 3: True, 4: True}
+
+
 def test_votes_agree_with_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_votes.quality_votes_query(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
