@@ -192,6 +192,19 @@ def test_similar_lines_read_every_character(spark):
     assert kept == {1: True, 2: False, 3: True, 4: True}
 
 
+def test_similar_lines_meet_inside_large_bands(spark, monkeypatch):
+    # Lines made up for this test: one template with endings of their own, each ending once more with a changed letter.
+    monkeypatch.setattr(similar_lines, "BLOCK", 16)
+    rng = random.Random(4)
+    template = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=160))
+    rows = []
+    for k in range(150):
+        line = template + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=45))
+        rows += [(2 * k, line), (2 * k + 1, line[:185] + "#" + line[186:])]
+    found = {r["doc_id"]: r["component"] for r in similar_lines.similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2 * k] == found[2 * k + 1] for k in range(150)) >= 148 and len(set(found.values())) > 100
+
+
 def test_votes_agree_with_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_votes.quality_votes_query(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
