@@ -43,6 +43,8 @@ BESIDE_MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar "
     "navigation newsletter notice notices notification pagination popup promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Elements that hold a page or its article are beside nothing, whatever their marks say.
+HOLDERS = frozenset("html body main article".split())
 #: Constant texts are remembered up to this length; longer ones are slots.
 CONSTANT = 80
 
@@ -62,8 +64,8 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         attributes = m[4] or m[7] or ""
         marks = {w for x in MARKS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(x).lower()) if w} if "=" in attributes else ()
-        beside = tag in BESIDE or not BESIDE_MARKS.isdisjoint(marks)
-        yield "open", f"-{tag}" if beside else ".".join([tag, *sorted(marks)]), tag
+        beside = tag in BESIDE or tag not in HOLDERS and not BESIDE_MARKS.isdisjoint(marks)
+        yield "open", "-" * beside + ".".join([tag, *sorted(marks)]), tag
     if at < len(html):
         yield "text", html[at:], ""
 
@@ -183,45 +185,65 @@ def _characters(item: list) -> int:
     return 0 if item[0][:1] == "-" else item[2] + sum(map(_characters, item[4]))
 
 
-def article_path(items: list) -> list[str]:
-    """Labels from the top to the element that holds the article.
+def _wrapped(items: list, path: list[str]) -> list[tuple[int, list[str], list]]:
+    """Elements marked as beside an article that could hold it, outer ones first: text, path, item."""
+    found, level = [], [(item, path) for item in items]
+    while level:
+        for item, above in level:
+            if item[0][:1] == "-" and (item[0][1:].split(".")[0] not in BESIDE or item[0].startswith("-form")):
+                found.append((item[2] + sum(map(_characters, item[4])), [*above, item[0]], item))
+        level = [(inner, [*above, item[0]]) for item, above in level for inner in item[4]]
+    return found
 
-    An article or main element with text decides.  Otherwise it is the innermost
-    element that still holds most of the text that lies beside nothing.
+
+def article_paths(items: list, path: list[str] | None = None) -> list[list[str]]:
+    """Labels from the top to each element that holds a part of the article.
+
+    Where nearly all text lies in an element marked as beside an article, such as
+    a form around the page, that element is searched.  Otherwise an article or
+    main element with text decides: the article first.  Without them it is the
+    innermost element that still holds most of the text.
     """
-    named: list[tuple[int, list[str]]] = []
+    path = path or []
+    total = sum(map(_characters, items))
+    wrapped = _wrapped(items, path)
+    most = max((n for n, _, _ in wrapped), default=0)
+    if most > 4 * total:
+        _, inside, item = next(x for x in wrapped if 4 * x[0] >= most)
+        return [inside] if item[2] else article_paths(item[4], inside)
+
+    named: dict[str, tuple[int, list[str]]] = {}
 
     def search(items: list, path: list[str]) -> None:
         for item in items:
             if item[0][:1] != "-":
-                tag = item[0].split(".")[0]
-                if tag in ("article", "main") and (n := _characters(item)):
-                    named.append((n + (tag == "article"), [*path, item[0]]))
+                tag, n = item[0].split(".")[0], _characters(item)
+                if tag in ("article", "main") and n > named.get(tag, (0,))[0]:
+                    named[tag] = n, [*path, item[0]]
                 search(item[4], [*path, item[0]])
 
-    search(items, [])
-    if articles := [x for x in named if x[1][-1].startswith("article")] or named:
-        return max(articles, key=lambda x: x[0])[1]
-    path: list[str] = []
-    total = sum(map(_characters, items))
+    search(items, path)
+    if named:
+        article, main = (named.get(tag, (0, [])) for tag in ("article", "main"))
+        return [article[1] or main[1]]
     while inner := [i for i in items if 10 * _characters(i) >= 7 * total and total and i[0].split(".")[0] not in ENDS and i[4]]:
-        path.append(inner[0][0])
+        path = [*path, inner[0][0]]
         items = inner[0][4]
-    return path
+    return [path]
 
 
-def page_text(html: str, path: list[str]) -> str | None:
-    """Text under a path of labels, without the parts beside the article; None where the page has no such path."""
-    open_, parts, found, depth = _Path(), [], not path, len(path)
+def page_text(html: str, paths: list[list[str]]) -> str | None:
+    """Text under paths of labels, without the parts beside the article; None where the page has no such path."""
+    open_, parts, found = _Path(), [], [] in paths
     for kind, value, tag in elements(html):
         if kind == "text":
-            if open_.labels[:depth] == path and not any(x[0] == "-" for x in open_.labels):
+            if any(open_.labels[: len(p)] == p and not any(x[0] == "-" for x in open_.labels[len(p) :]) for p in paths):
                 parts.append(value)
         elif kind == "open":
             if tag not in INLINE or value[0] == "-":
                 if tag not in EMPTY:
                     open_.open(value, tag)
-                    found = found or open_.labels[:depth] == path
+                    found = found or any(open_.labels[: len(p)] == p for p in paths)
                 parts.append(" ")
         else:
             if tag in open_.tags:
@@ -236,7 +258,7 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper for each host: ``host, wrapper`` (as JSON), ``expression, article`` (its path).
+    """One wrapper for each host: ``host, wrapper`` (as JSON), ``expression, article`` (its paths).
 
     Each task aligns the pages that it reads, host by host, so a host with very
     many pages is a few small wrappers before anything is exchanged; these are
@@ -260,7 +282,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def finish(group: pd.DataFrame) -> pd.DataFrame:
         done = combine(group)
         items = json.loads(done["wrapper"].iloc[0])
-        return done.assign(expression=expression(items), article=json.dumps(article_path(items)))
+        return done.assign(expression=expression(items), article=json.dumps(article_paths(items)))
 
     parts = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(read, "host string, wrapper string")
     parts = parts.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(32)))
@@ -283,8 +305,8 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, article in zip(batch.column(2), batch.column(3).to_pylist()):
                 html = html.as_py() or ""
-                text = page_text(html, json.loads(article or "[]"))
-                texts.append(page_text(html, article_path(page_items(html))) or "" if text is None else text)
+                text = page_text(html, json.loads(article or "[[]]"))
+                texts.append(page_text(html, article_paths(page_items(html))) or "" if text is None else text)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     placed = pages.select("page_id", "url", "html").join(wrappers, host_of(F.col("url")) == F.col("of_host"), "left")

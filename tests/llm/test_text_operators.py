@@ -150,6 +150,21 @@ def test_page_text_by_wrappers(spark, empty):
     assert page_text.extract_page_text(pages.limit(0)).count() == 0
 
 
+def _article(*pages: str) -> list[str]:
+    """Texts of pages of one host."""
+    wrapper = page_text.page_items(pages[0])
+    for page in pages[1:]:
+        wrapper = page_text.align(wrapper, page_text.page_items(page))
+    return [page_text.page_text(page, page_text.article_paths(wrapper)) for page in pages]
+
+
+@pytest.mark.parametrize("around", ['<body class="has-sidebar">{}</body>', '<body><div id="header-and-content"><nav>Home</nav>{}</div></body>', "<body><form action='/'><div class='search'>Find</div>{}</form></body>"])
+def test_page_text_inside_marked_containers(around):
+    # Pages made up for this test.
+    pages = ["<html>" + around.format(f"<div class='story'><p>Story {k} is told here at some length.</p><p>It ends {k} times.</p></div>") + "</html>" for k in range(3)]
+    assert _article(*pages) == [f"Story {k} is told here at some length. It ends {k} times." for k in range(3)]
+
+
 def test_languages_votes_mixing_and_lines_on_odd_rows(spark, docs, empty):
     found = {r["doc_id"]: r for r in languages.identify_languages(docs).collect()}
     assert len(found) == docs.count() and [found[i]["language"] for i in (0, 1, 2)] == ["und"] * 3
