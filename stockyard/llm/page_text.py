@@ -185,6 +185,12 @@ def _characters(item: list) -> int:
     return 0 if item[0][:1] == "-" else item[2] + sum(map(_characters, item[4]))
 
 
+def _constant(item: list) -> bool:
+    """Whether an item's text was seen more than once and never changed."""
+    own = not item[2] or item[3] is not None and item[2] >= 2 * len(item[3])
+    return own and all(_constant(i) for i in item[4] if i[0][:1] != "-")
+
+
 def _wrapped(items: list, path: list[str]) -> list[tuple[int, list[str], list]]:
     """Elements marked as beside an article that could hold it, outer ones first: text, path, item."""
     found, level = [], [(item, path) for item in items]
@@ -201,8 +207,8 @@ def article_paths(items: list, path: list[str] | None = None) -> list[list[str]]
 
     Where nearly all text lies in an element marked as beside an article, such as
     a form around the page, that element is searched.  Otherwise an article or
-    main element with text decides: the article first.  Without them it is the
-    innermost element that still holds most of the text.
+    main element with text decides: the article, unless main holds more than twice
+    its text.  Without them, constant blocks are left out and all others stay.
     """
     path = path or []
     total = sum(map(_characters, items))
@@ -225,10 +231,19 @@ def article_paths(items: list, path: list[str] | None = None) -> list[list[str]]
     search(items, path)
     if named:
         article, main = (named.get(tag, (0, [])) for tag in ("article", "main"))
-        return [article[1] or main[1]]
-    while inner := [i for i in items if 10 * _characters(i) >= 7 * total and total and i[0].split(".")[0] not in ENDS and i[4]]:
-        path = [*path, inner[0][0]]
-        items = inner[0][4]
+        return [article[1] if 2 * article[0] >= main[0] else main[1]]
+    if not path and not any(i[0].split(".")[0] in HOLDERS for i in items):
+        return [path]
+    while blocks := [i for i in items if _characters(i)]:
+        blocks = [i for i in blocks if not _constant(i)] or blocks
+        if len(blocks) > 1:
+            return [list(x) for x in dict.fromkeys((*path, i[0]) for i in blocks)]
+        if blocks[0][0].split(".")[0] in ENDS:
+            break
+        path = [*path, blocks[0][0]]
+        if blocks[0][2]:
+            break
+        items = blocks[0][4]
     return [path]
 
 

@@ -165,6 +165,14 @@ def test_page_text_inside_marked_containers(around):
     assert _article(*pages) == [f"Story {k} is told here at some length. It ends {k} times." for k in range(3)]
 
 
+def test_page_text_keeps_every_part_of_the_article():
+    # Pages made up for this test.
+    cards = "<html><body><main><p>Story {0} is long and is told in the main element, not in a card.</p></main><article class='card'>Teaser {0}</article></body></html>"
+    parts = "<html><body><div class='lead'>Lead {0}</div><div class='story'><p>Story {0} is much longer than its lead and its end together.</p></div><div class='last'>End {0}</div><div class='legal'>All rights kept</div></body></html>"
+    assert _article(*(cards.format(k) for k in range(3))) == [f"Story {k} is long and is told in the main element, not in a card." for k in range(3)]
+    assert _article(*(parts.format(k) for k in range(3))) == [f"Lead {k} Story {k} is much longer than its lead and its end together. End {k}" for k in range(3)]
+
+
 def test_languages_votes_mixing_and_lines_on_odd_rows(spark, docs, empty):
     found = {r["doc_id"]: r for r in languages.identify_languages(docs).collect()}
     assert len(found) == docs.count() and [found[i]["language"] for i in (0, 1, 2)] == ["und"] * 3
