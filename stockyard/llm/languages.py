@@ -10,7 +10,6 @@ speak for themselves, short ones are decided by where they come from.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,19 @@ from pyspark.sql import functions as F
 from stockyard.session import cut_lineage
 from stockyard.sources.tables import read_table
 
-#: Texts of each declared language that the letter model is fitted on, and the most languages it knows.
+#: About so many texts of each declared language fit the letter model.
 TEXTS_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 100
+#: Names and three-letter codes that stand for a two-letter code.
+SPELLINGS = {
+    name: code
+    for code, names in {
+        "ar": "arabic ara", "cs": "czech ces cze", "da": "danish dan", "de": "german deutsch deu ger", "el": "greek ell gre", "en": "english eng", "es": "spanish español espanol spa",
+        "fi": "finnish fin", "fr": "french français francais fra fre", "he": "hebrew heb iw", "hi": "hindi hin", "hu": "hungarian hun", "id": "indonesian ind in", "it": "italian italiano ita",
+        "ja": "japanese jpn", "ko": "korean kor", "nl": "dutch nederlands nld dut", "no": "norwegian nor", "pl": "polish polski pol", "pt": "portuguese português portugues por",
+        "ro": "romanian ron rum", "ru": "russian rus", "sv": "swedish svenska swe", "tr": "turkish tur", "uk": "ukrainian ukr", "vi": "vietnamese vie", "zh": "chinese zho chi",
+    }.items()
+    for name in names.split()
+}
 TRIGRAMS = 2**16
 #: Trigrams of one text are not independent: together they count as this many at most.
 FULL_EVIDENCE = 60
@@ -52,14 +61,23 @@ def trigrams(text: str) -> np.ndarray:
     return ((joined * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
 
+def language_code(declared: Column) -> Column:
+    """A declared language without region or script, by its two-letter code where it has a known spelling."""
+    first = F.regexp_extract(F.lower(declared), r"^\s*([^\s_.,;-]+)", 1)
+    spellings = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
+    return F.when(first != "", F.coalesce(F.try_element_at(spellings, first), first))
+
+
 def fit_letters(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities of trigrams, from a bounded sample of texts with a declared language."""
+    """All declared languages and their log-probabilities of trigrams, from a sample of each language's texts."""
     declared = docs.where("declared is not null and text is not null")
-    known = [r[0] for r in declared.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()]
+    sizes = {r[0]: r[1] for r in declared.groupBy("declared").count().orderBy("declared").collect()}
+    known = list(sizes)
     if not known:
         return [], np.empty((0, TRIGRAMS), np.float32)
-    names = declared.select("doc_id", "declared").dropna().dropDuplicates(["doc_id"])
-    chosen = reduce(DataFrame.union, (names.where(F.col("declared") == k).orderBy(F.xxhash64("doc_id")).limit(per_language) for k in known))
+    place = {language: k for k, language in enumerate(known)}
+    shares = docs.sparkSession.createDataFrame([(k, per_language / n) for k, n in sizes.items()], "declared string, share double")
+    draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(2**30)) / 2**30
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -71,10 +89,10 @@ def fit_letters(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tupl
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(at)), pa.array(at), pa.array(counts[at])], ["declared", "trigram", "n"])
 
-    texts = declared.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("declared", "text")
+    texts = declared.join(F.broadcast(shares), "declared").where(draw < F.col("share")).select("declared", "text")
     rows = texts.mapInArrow(count, "declared string, trigram long, n long").groupBy("declared", "trigram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(known), TRIGRAMS))
-    counts[[known.index(x) for x in rows["declared"].to_pylist()], rows["trigram"].to_numpy()] = rows["n"].to_numpy()
+    counts[[place[x] for x in rows["declared"].to_pylist()], rows["trigram"].to_numpy()] = rows["n"].to_numpy()
     counts += 0.05
     return known, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
@@ -100,7 +118,7 @@ def identify_languages(docs: DataFrame, declared: str = "lang", address: str = "
     equal results.
     """
     host = F.lower(F.regexp_replace(F.col(address), r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[/?#:].*$", ""))
-    docs = docs.select("doc_id", "text", F.lower(F.substring_index(declared, "-", 1)).alias("declared"), host.alias("host"))
+    docs = docs.select("doc_id", "text", language_code(F.col(declared)).alias("declared"), host.alias("host"))
     known, table = fit_letters(docs)
     if not known:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))

@@ -199,6 +199,16 @@ def test_languages_of_short_texts_follow_their_host(spark):
     assert found[1002] == "en" and all(found[i] == ("en" if i % 2 else "de") for i in range(200))
 
 
+def test_languages_know_every_declared_language(spark):
+    # Made up for this test: 104 languages, each with letters of its own, and one declared in several ways.
+    say = lambda k, n: " ".join(chr(0x4E00 + 5 * k + j % 5) * 2 + chr(0x4E00 + 5 * k + j % 3) for j in range(n))
+    codes = [f"q{a}{b}" for a in "abcd" for b in "abcdefghijklmnopqrstuvwxyz"]
+    rows = [(2 * k + j, say(k, 30 + j), code, "a") for k, code in enumerate(codes) for j in range(2)]
+    rows += [(1000 + j, say(200, 30 + j), spelling, "a") for j, spelling in enumerate(("en", "en_US", "English", "EN-gb", "eng"))]
+    found = {r["doc_id"]: r["language"] for r in languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert found == {i: "en" if i >= 1000 else lang for i, _, lang, _ in rows}
+
+
 def test_similar_lines_find_changed_copies(spark):
     line = "the quick brown fox jumps over the lazy dog while seventeen other animals watch from behind the tall old wooden fence and nobody in the village ever finds out who taught them to sit so still near a river"
     docs = spark.createDataFrame([(1, f"Head one\n{line}"), (2, line.upper()), (3, line.replace("river", "lake")), (4, "something else entirely")], "doc_id long, text string")
