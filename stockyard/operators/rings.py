@@ -90,22 +90,14 @@ def link_rings(pieces: list[tuple[float, float, float, float]]) -> list[np.ndarr
     return rings
 
 
-def _length(r: np.ndarray) -> float:
-    return float(np.hypot(*np.diff(r, axis=0).T).sum())
-
-
-def polygons_from_rings(rings: list[np.ndarray], min_width: float = 0.0) -> list[list[np.ndarray]]:
-    """Counter-clockwise rings are shells, clockwise ones holes of the smallest shell holding them.
-
-    Rings that are nowhere wider than about ``min_width`` are dropped.
-    """
+def polygons_from_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Counter-clockwise rings are shells, clockwise ones holes of the smallest shell holding them."""
     shells, holes = [], []
     for r in rings:
         a = _ring_area(r)
-        sliver = min_width * _length(r) / 2
-        if a > sliver:
+        if a > 0:
             shells.append((a, r))
-        elif a < -sliver:
+        elif a < 0:
             holes.append(r)
     shells.sort(key=lambda s: s[0])
     polys = [[r] for _, r in shells]
@@ -142,29 +134,3 @@ def chain_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pieces = list(zip(pdf["ax"].to_numpy(), pdf["ay"].to_numpy(), pdf["bx"].to_numpy(), pdf["by"].to_numpy()))
     wkt = to_wkt(polygons_from_rings(link_rings(pieces)))
     return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [wkt]})
-
-
-CHECKED_SCHEMA = "zid string, wkt string"
-# Loops thinner than this (metres) are rounding debris of metric outlines.
-METRIC_MIN_WIDTH = 0.001
-
-
-def _metric_polys(pdf: pd.DataFrame):
-    pieces = list(zip(pdf["ax"].to_numpy(), pdf["ay"].to_numpy(), pdf["bx"].to_numpy(), pdf["by"].to_numpy()))
-    return polygons_from_rings(link_rings(pieces), METRIC_MIN_WIDTH)
-
-
-def chain_metric_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """``chain_group`` for metric outlines: loops thinner than a millimetre are dropped."""
-    return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [to_wkt(_metric_polys(pdf))]})
-
-
-def chain_metric_group_checked(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Like ``chain_metric_group``, but NULL unless exactly ``expect`` rings come out.
-
-    Used where the outline must keep the ring structure of its input; a
-    mismatch sends the geometry to the fully classified path.
-    """
-    polys = _metric_polys(pdf)
-    ok = sum(len(p) for p in polys) == int(pdf["expect"].iloc[0])
-    return pd.DataFrame({"zid": [pdf["zid"].iloc[0]], "wkt": [to_wkt(polys) if ok else None]})

@@ -260,6 +260,27 @@ def zone_buffer_query(spark: SparkSession, root: str) -> DataFrame:
     return z.select("code_zone", "geom_wkt", "buffer_wkt", "buffer_area_m2")
 
 
+def outline_buffers(outlines: DataFrame, distance: float = BUFFER_METRES, sag: float = 0.02) -> DataFrame:
+    """Outlines in metres (``outline_id``, ``outline_wkt``) grown by ``distance``, with exact areas.
+
+    Narrow necks, near-closed courts and parts close to each other make parts
+    merge and leave holes; ``n_parts`` and ``n_holes`` count what comes out.
+    ``buffer_area_m2`` takes round corners as true arcs.  In ``buffer_wkt`` they
+    are chords at most ``sag`` metres inside the arc.
+    """
+    from stockyard.operators.buffer import buffer_geometries
+
+    shapes = repair(outlines.select("outline_id", G.parse_wkt("outline_wkt").alias("geom")), "outline_id", "geom")
+    grown = cut_lineage(buffer_geometries(shapes, "outline_id", "repaired", distance, sag))
+    return grown.select(
+        "outline_id", G.to_wkt("buffer", F.size("buffer") > 1, 6).alias("buffer_wkt"), F.col("buffer_area").alias("buffer_area_m2"), "n_parts", "n_holes"
+    )
+
+
+def zone_buffer_concave_query(spark: SparkSession, root: str) -> DataFrame:
+    return outline_buffers(read_table(spark, root, "zone_outlines"))
+
+
 SIMPLIFY_TOLERANCE = 0.0001  # degrees
 
 ENRICHED_COLUMNS = [
