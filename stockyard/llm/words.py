@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from array import array
 from functools import lru_cache
@@ -55,12 +56,13 @@ class WordEncoder(dict):
     """Token ids by a ``tokenizers`` file whose tokens never cross white space.
 
     Texts are cut at white space and every distinct word is encoded once, which
-    gives the same ids as encoding the whole text.  Words of plain Latin letters
-    go straight to the BPE model, piece by piece; all others pass through the
-    file's complete pipeline.  The memory of known words is emptied when full.
+    gives the same ids as encoding the whole text.  Words of Latin letters,
+    digits and symbols go straight to the BPE model, piece by piece; words with
+    other characters pass through the file's complete pipeline.  The memory of
+    known words is emptied when full.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -68,32 +70,38 @@ class WordEncoder(dict):
         with open(path, encoding="utf-8") as f:
             split, byte_level = json.load(f)["pre_tokenizer"]["pretokenizers"]
         assert split["type"] == "Split" and byte_level["type"] == "ByteLevel", "tokens may cross white space"
-        self._model = self._whole.model
-        self._split = regex.compile(split["pattern"]["Regex"]).findall
+        self._tokenize = self._whole.model.tokenize
+        self._pieces = regex.compile(split["pattern"]["Regex"]).findall
+        # Control characters that Python takes for white space and the tokenizer does not; characters
+        # that may change when composed or lower-cased; the names of special tokens.
+        self._odd = re.compile(r"[^\x00-\x1b\x20-\x84\x86-\xff]|<\|").search
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
         names = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
         self._bytes = {c: "".join(names[b] for b in chr(c).encode()) for c in range(256)}
         self._remembered = remembered
 
     def __missing__(self, word: str) -> bytes:
-        if max(word) > "\xff" or "<|" in word:
-            ids = _little_endian(self._whole.encode(word, add_special_tokens=False).ids)
+        pieces = self._pieces(word)
+        if pieces == [word]:
+            shown = word if word.isascii() and word.isprintable() else word.translate(self._bytes)
+            ids = _little_endian([t.id for t in self._tokenize(shown)])
         else:
-            pieces = self._split(word.lower())
-            if pieces == [word]:
-                ids = _little_endian([t.id for t in self._model.tokenize(word if word.isascii() else word.translate(self._bytes))])
-            else:
-                ids = b"".join([self[p] for p in pieces])
+            ids = b"".join([self[p] for p in pieces])
         self[word] = ids
         return ids
 
+    def _exact(self, text: str) -> bytes:
+        return _little_endian(self._whole.encode(text, add_special_tokens=False).ids)
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self) > self._remembered:
             self.clear()
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() takes these for white space, the tokenizer does not
-            return _little_endian(self._whole.encode(text, add_special_tokens=False).ids)
-        return b"".join(map(self.__getitem__, text.split()))
+        if not self._odd(text):
+            return b"".join(map(self.__getitem__, text.lower().split()))
+        if any(c in text for c in "\x1c\x1d\x1e\x1f\x85"):
+            return self._exact(text)
+        return b"".join(self._exact(w) if self._odd(w) else self[w.lower()] for w in text.split())
 
 
 def _little_endian(ids: list[int]) -> bytes:

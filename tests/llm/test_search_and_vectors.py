@@ -108,3 +108,18 @@ def test_whitening_without_variance(spark):
     rows = whitening.whiten(one).collect()
     assert len(rows) == 4 and all(r["whitened"] == r["explained"] == r["deviation"] == 0 for r in rows)
     assert whitening.whiten(one.limit(0)).count() == 0
+
+
+def test_words_encode_as_whole_texts():
+    """Any mixture of control characters, scripts and symbols gets the ids of the tokenizer itself."""
+    from tokenizers import Tokenizer
+
+    from stockyard.llm.token_files import default_tokenizer
+    from stockyard.llm.words import WordEncoder
+
+    words, whole = WordEncoder(default_tokenizer(), remembered=500), Tokenizer.from_file(default_tokenizer())
+    rng = random.Random(1)
+    signs = [chr(c) for c in range(256)] + list(" \n\tabcdeABC'sll<|>’“éÉİß漢字́ ​") * 4 + ["<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=rng.randint(0, 25)))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
