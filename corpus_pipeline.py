@@ -40,7 +40,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     uses = mix_sources(docs).groupBy(F.col("doc_id").alias("used_id")).agg(F.max("uses").cast("int").alias("uses")).where("uses <> 1")
     side = counted_side(uses, "uses")
     times = F.sequence(F.lit(1), F.greatest(F.coalesce("uses", F.lit(1)), F.lit(1)))
-    return docs.join(side, docs["doc_id"] == side["used_id"], "left").withColumn("use", F.explode(times)).select(*(docs[c] for c in docs.columns))
+    row = F.struct(*(docs[c] for c in docs.columns))
+    return docs.join(side, docs["doc_id"] == side["used_id"], "left").select(F.explode(F.transform(times, lambda _: row)).alias("row")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,10 +34,15 @@ from stockyard.sources.tables import read_table
 SHARED, OF = 3, 4
 #: Postings that one task sorts at a time.
 BUCKET_POSTINGS = 2_000_000
+#: Postings that one task holds before it hands them on.
+POSTINGS_HELD = 1_000_000
 #: Groups up to this size compare all their members; larger ones are skipped where that is safe.
 COLD_GROUP = 24
 #: Members of a larger group that are compared with as many others at a time.
 CROWD_BLOCK = 4000
+#: Shingles of such a block at most, at 8 bytes each, unless one set has more.
+CROWD_SHINGLES = 4_000_000
+
 
 @lru_cache(maxsize=None)
 def band_start(band: int) -> int:
@@ -169,9 +174,10 @@ def _postings(buckets: int):
                     owners.append(np.full(len(found), len(names), np.uint32))
                     held += len(found)
                 names.append(name)
-                if held > 4_000_000:
-                    yield rows(names, owners, keys)
+                if held > POSTINGS_HELD:
+                    full = rows(names, owners, keys)
                     names, owners, keys, held = [], [], [], 0
+                    yield full
         if names:
             yield rows(names, owners, keys)
 
@@ -233,7 +239,8 @@ def _match_bucket(table: pa.Table) -> pa.Table:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingle_set(t).tobytes() for t in utf8_list(batch.column(1))], pa.binary())], ["set_id", "shingles"])
+        sets = [s for s in map(shingle_set, utf8_list(batch.column(0))) if len(s)]
+        yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,23 +254,55 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _across(table: pa.Table) -> pa.Table:
-    """Pairs between two blocks of a large group, or inside one, that sizes, sketches and components leave open."""
-    name, root, size, block = (table[c].to_numpy() for c in ("name", "root", "n_shingles", "own"))
+def _near_in_block(table: pa.Table, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of a block and their possible partners in the other, by size and sketch, unless ``root`` says they are connected."""
+    name, size, block = (table[c].to_numpy() for c in ("name", "n_shingles", "own"))
     sketches = table["sketch"].to_pylist()
     shortest = min(map(len, sketches))
     sketch = np.stack([np.bitwise_xor.reduce(np.array(x, np.int64).reshape(-1, shortest)) for x in sketches]).view(np.uint64)
     first, second = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
-    left, right = [], []
     for at in range(0, len(first), 128):
         x = first[at : at + 128, None]
         apart = sum(np.bitwise_count(sketch[x, k] ^ sketch[second, k]).astype(np.int64) for k in range(sketch.shape[1]))
-        near = (root[x] != root[second]) & ((OF + SHARED) * apart <= (OF - SHARED) * (size[x] + size[second]))
+        near = (root[x] != root[second]) & ((OF + SHARED) * apart <= (OF - SHARED) * (size[x] + size[second])) & (name[x] != name[second])
         i, j = np.nonzero(near)
-        left.append(name[x[i, 0]])
-        right.append(name[second[j]])
-    pairs = np.unique(np.sort(np.stack([np.concatenate(left), np.concatenate(right)], 1) if left else np.empty((0, 2), np.int64), axis=1), axis=0)
-    return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+        yield x[i, 0], second[j]
+
+
+def _open_members(table: pa.Table) -> pa.Table:
+    """The rows of two blocks that may have a partner to which they are not connected."""
+    is_open = np.zeros(len(table), bool)
+    for i, j in _near_in_block(table, table["root"].to_numpy()):
+        is_open[i] = is_open[j] = True
+    return table.filter(pa.array(is_open))
+
+
+def _block_links(table: pa.Table) -> pa.Table:
+    """Verified links between two blocks, each of which joins two components: fewer than there are rows."""
+    root, name = table["root"].to_numpy().copy(), table["name"].to_numpy()
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum([len(s) for s in sets])[:-1])
+    held, links = np.zeros(numbers.max() + 1, bool), []
+    for left, right in _near_in_block(table, root):
+        for i, among in zip(left[np.r_[True, left[1:] != left[:-1]]] if len(left) else [], np.split(right, np.flatnonzero(np.diff(left)) + 1)):
+            held[sets[i]] = True
+            for j in among[root[among] != root[i]]:
+                if root[i] != root[j]:
+                    shared = int(np.count_nonzero(held[sets[j]]))
+                    if OF * shared >= SHARED * (len(sets[i]) + len(sets[j]) - shared):
+                        links.append((name[i], name[j]))
+                        root[root == root[j]] = root[i]
+            held[sets[i]] = False
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+
+def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, shingles`` of the wanted sets, each made from its own text: a doc_id may have several."""
+    ids = counted_side(wanted.join(sets, "set_id").select(F.col("doc_id").alias("wanted_id")).distinct(), "wanted")
+    texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted_id"]), "left_semi").select("text")
+    return cut_lineage(texts.mapInArrow(_sets, "set_id long, shingles binary").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -281,10 +320,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     sized = sized.where(OF * F.least("na", "nb") >= SHARED * F.greatest("na", "nb"))
     near = ((OF + SHARED) * apart <= (OF - SHARED) * (F.col("na") + F.col("nb")))
     pairs = cut_lineage(sized.where(near).select("a", "b"), "candidates")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets, "set_id").select("set_id", F.col("doc_id").alias("wanted_id"))
-    wanted = counted_side(wanted, "wanted")
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"])).select("set_id", "text")
-    contents = cut_lineage(texts.mapInArrow(_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "sets")
+    contents = _contents(docs, sets, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(contents.toDF("a", "x"), "a").join(contents.toDF("b", "y"), "b").select("a", "b", "x", "y")
@@ -317,7 +353,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     hot = matched.where("key is not null").select(F.col("a").alias("name"), "key")
     if not hot.isEmpty():
-        links = links.union(_links(docs, sets, _crowded_pairs(hot, sets, roots)))
+        links = links.union(_crowded_links(docs, hot, sets, roots))
         roots = connected_components(links)
 
     named = sets.join(roots, sets["set_id"] == roots["node"], "left").select("set_id", F.coalesce("root", "set_id").alias("root"), "doc_id")
@@ -326,13 +362,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return described.join(component, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _crowded_pairs(hot: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs inside large groups that no smaller group shows.
+def _crowded_links(docs: DataFrame, hot: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links inside large groups that no smaller group shows.
 
     A linked pair shares more segments than either set can spare, so each set
     leaves out as many of its groups as it can spare, the largest first: the
     smallest group of the pair is never among them.  What is left of a group is
-    compared block by block, so no task holds all of it.
+    compared block by block, so no task holds all of it: by sketches first, then
+    by the sets themselves where a partner may be left.
     """
     sizes = hot.groupBy("key").agg(F.count("*").alias("members"))
     largest = Window.partitionBy("name").orderBy(F.desc("members"), "key")
@@ -340,11 +377,13 @@ def _crowded_pairs(hot: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFra
     needed = hot.join(sizes, "key").withColumn("place", F.row_number().over(largest)).join(known, "name").where("place > spare")
     members = needed.join(roots, F.col("name") == roots["node"], "left").select("key", "name", "n_shingles", "sketch", F.coalesce("root", "name").alias("root"))
     members = cut_lineage(members, "crowded")
-    mixed = members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.ceil(F.count("*") / CROWD_BLOCK).cast("int").alias("blocks")).where("x <> y").select("key", "blocks")
+    mixed = members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.ceil(F.greatest(F.count("*") / CROWD_BLOCK, F.sum("n_shingles") / CROWD_SHINGLES)).cast("int").alias("blocks")).where("x <> y").select("key", "blocks")
     own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     dealt = members.join(mixed, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "name", "root", "n_shingles", "sketch")
-    return dealt.groupBy("key", "low", "high").applyInArrow(_across, "a long, b long")
+    left = cut_lineage(dealt.groupBy("key", "low", "high").applyInArrow(_open_members, dealt.schema), "open-members")
+    contents = _contents(docs, sets, left.select(F.col("name").alias("set_id")).distinct())
+    return left.join(contents, left["name"] == contents["set_id"]).groupBy("key", "low", "high").applyInArrow(_block_links, "a long, b long")
 
 
 def near_duplicates_query(spark: SparkSession, root: str) -> DataFrame:

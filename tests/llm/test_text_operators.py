@@ -64,6 +64,16 @@ def test_near_duplicates_equal_all_pairs(docs, empty, monkeypatch):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_repeated_and_missing_ids(spark):
+    """One id with two different texts, and rows without id, keep the links of each text."""
+    words = [f"w{k}" for k in range(60)]
+    text = lambda *changed: " ".join("x" if k in changed else w for k, w in enumerate(words))
+    other = " ".join(reversed(words))
+    rows = [(7, text()), (7, other), (3, text(2)), (5, other + " y"), (None, text(59)), (None, "quite another text of more than five words"), (None, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 0), (0, 3), (3, 3), (5, 5), (7, 3), (7, 5)]
+
+
 def test_segment_keys_meet_for_every_linked_pair():
     rng = np.random.default_rng(5)
     for size in [*range(1, 40), 77, 300, 1000]:
