@@ -69,8 +69,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
         return rest
     bare = F.translate(F.coalesce("text", F.lit("")), WHITE, "")
     best = found.where("kept").select(F.col("doc_id").alias("known_id"), F.col("text_sha256").alias("known_text")).join(again.select("known_id"), "known_id", "left_semi")
-    copies = docs.withColumn("known_text", F.sha2(bare, 256)).join(best.withColumnRenamed("known_id", "doc_id"), ["doc_id", "known_text"], "left_semi")
-    return rest.unionByName(copies.dropDuplicates(["doc_id", "known_text"]).drop("known_text"))
+    named = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("known_id"), F.sha2(bare, 256).alias("known_text"))
+    copies = named.join(best, ["known_id", "known_text"], "left_semi").dropDuplicates(["known_id", "known_text"])
+    return rest.unionByName(copies.select("row.*"))
 
 
 def exact_duplicates_query(spark: SparkSession, root: str) -> DataFrame:

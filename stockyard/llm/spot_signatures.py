@@ -66,12 +66,6 @@ def likeness(a: str, b: str) -> Column:
     return F.when(x == y, 1.0).when((F.size(x) > 0) & (F.size(y) > 0), F.coalesce(compared, F.lit(0.0))).otherwise(0.0)
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, signatures`` of every document; null texts are empty."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _with_signatures(texts, "text", "signatures")
-
-
 def _ranges(docs: DataFrame) -> Column:
     """A number that rises with doc_id and splits the documents evenly; rows without doc_id come first."""
     n = docs.count()
@@ -89,26 +83,18 @@ def _ranges(docs: DataFrame) -> Column:
     return F.when(block > 0, (block - 1) * size + inside).otherwise(0)
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the row that follows by doc_id, and by text among equal ones; the first follows the last.
+def in_ranges(texts: DataFrame) -> DataFrame:
+    """Rows of ``doc_id, text`` with ``range`` and ``place``, so that each range can be put in order by itself.
 
-    Rows are ordered range by range.  Only the first row of each range is looked up apart.
+    Each range also gets the first row of the next one as a ``guest``, and the last range the very first row.
     """
-    ranged = rows.withColumn("_range", _ranges(rows.select("doc_id")).cast("int")).withColumn("_order", F.struct("doc_id", F.xxhash64("text")))
-    within = Window.partitionBy("_range").orderBy("_order")
-    following = ranged.withColumn("_next", F.lead(F.struct(*columns)).over(within))
-    firsts = ranged.groupBy("_range").agg(F.min("_order").alias("_first"))
-    heads = ranged.join(F.broadcast(firsts.select(F.col("_range").alias("_of"), "_first")), F.expr("_range = _of and _order <=> _first"))
-    heads = heads.dropDuplicates(["_range"]).select("_range", F.struct(*columns).alias("_head"))
-    order = [r["_range"] for r in firsts.select("_range").orderBy("_range").collect()]
-    before = dict(zip(order[1:] + order[:1], order))
-    if not before:
-        return following.select(*rows.columns, *(F.col(f"_next.{c}").alias(f"next_{c}") for c in columns))
-    previous = F.create_map(*(F.lit(v) for pair in before.items() for v in pair))
-    heads = heads.select(previous[F.col("_range")].alias("_range"), "_head")
-    last = F.col("_next").isNull()
-    joined = following.where(~last).withColumn("_head", F.col("_next")).unionByName(following.where(last).join(heads, "_range"))
-    return joined.select(*rows.columns, *(F.col(f"_head.{c}").alias(f"next_{c}") for c in columns))
+    ranged = texts.withColumns({"range": _ranges(texts.select("doc_id")).cast("int"), "place": F.struct("doc_id", F.xxhash64("text"))})
+    firsts = ranged.groupBy("range").agg(F.min("place").alias("first"))
+    order = [r["range"] for r in firsts.select("range").orderBy("range").collect()]
+    before = [F.lit(v) for pair in zip(order[1:] + order[:1], order) for v in pair]
+    found = ranged.join(F.broadcast(firsts.withColumnRenamed("range", "of")), F.expr("range = of and place <=> first")).dropDuplicates(["range"])
+    guests = found.withColumn("range", F.create_map(*before)[F.col("range")]) if before else found
+    return ranged.withColumn("guest", F.lit(False)).unionByName(guests.select(*ranged.columns, F.lit(True).alias("guest")))
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
@@ -119,7 +105,9 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     first.  Two empty fingerprints are alike, an empty and another one are not.
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
     """
-    rows = with_next(fingerprints(docs), ["text", "signatures"])
+    rows = _with_signatures(in_ranges(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))), "text", "signatures")
+    following = F.lead(F.struct("text", "signatures")).over(Window.partitionBy("range").orderBy("guest", "place"))
+    rows = rows.withColumn("next", following).where("not guest").select("doc_id", "text", "signatures", F.col("next.text").alias("next_text"), F.col("next.signatures").alias("next_signatures"))
     cut = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut))
     rows = _with_signatures(rows.withColumn("edited", edited), "edited", "edited_signatures")

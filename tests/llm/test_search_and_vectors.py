@@ -123,3 +123,11 @@ def test_words_encode_as_whole_texts():
     for _ in range(3000):
         text = "".join(rng.choices(signs, k=rng.randint(0, 25)))
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_copies_are_dropped_whatever_other_columns_are_called(spark):
+    from stockyard.llm.exact_duplicates import drop_exact_duplicates
+
+    odd = spark.createDataFrame([(1, "a b", 1, 2), (1, "a b", 1, 2), (2, "ab", 3, 4), (None, "ab", 5, 6)], "doc_id long, text string, known_text int, row int")
+    kept = drop_exact_duplicates(odd)
+    assert kept.columns == odd.columns and sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1]
