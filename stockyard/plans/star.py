@@ -330,16 +330,13 @@ def _feed_dest2(spark: SparkSession, root: str):
 
 def dest2_merge_query(spark: SparkSession, root: str) -> DataFrame:
     feed, dest2 = _feed_dest2(spark, root)
-    out = new_run_dir(spark, "dest2_merge")
-    merged = cut_lineage(merge_dim(feed, dest2, CUSTOMERS), "dest2")
-    return merged
+    return next_state(f"{new_run_dir(spark, 'dest2_merge')}/dest2", dest2, lambda current: merge_dim(feed, current, CUSTOMERS))[1]
 
 
 def _first_load(spark: SparkSession, root: str, dim: Dimension) -> DataFrame:
     feed = read_table(spark, root, "star_feed")
-    out = new_run_dir(spark, f"{dim.name}_merge")
     empty = spark.createDataFrame([], dim.schema())
-    return cut_lineage(merge_dim(feed, empty, dim), dim.name)
+    return next_state(f"{new_run_dir(spark, f'{dim.name}_merge')}/{dim.name}", empty, lambda current: merge_dim(feed, current, dim))[1]
 
 
 def dest3_merge_query(spark: SparkSession, root: str) -> DataFrame:

@@ -124,25 +124,22 @@ class LoadResult:
         self.load_id = load_id
 
 
-def ingest(raw: DataFrame, quarantine_path: str, files_opened: int) -> tuple[DataFrame, Observation, dict]:
-    """Split accepted rows from quarantined ones (NULL event date).
-
-    Returns the accepted rows, an observation that fills with rows read and
-    rejected while the accepted rows are consumed, and the quarantine counts.
-    Rejected rows are written to ``quarantine_path`` in the same pass as their
-    count; the accepted branch is counted by the observation, so the input is
-    read once per branch and never just for counting.
+def ingest(raw: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Land every row once, under ``accepted=true`` or, without an event date, in the quarantine ``accepted=false``.
+
+    One write splits and counts the rows, so the input is read a single time.
+    Returns the landed rows with ``accepted``, and the counts of rows read,
+    accepted and rejected and of files opened, which ``path`` keeps as ``_counts``.
     """
     obs = Observation("ingest")
-    observed = raw.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("event_date").isNull()).alias("rows_rejected"),
-    )
-    rejected = raw.where(F.col("event_date").isNull())
-    robs = Observation("quarantine")
-    rejected.observe(robs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(quarantine_path)
-    return observed, obs, {"quarantined": int(robs.get.get("n", 0)), "files_opened": files_opened}
+    flagged = split_accepted(raw)
+    counted = flagged.observe(obs, F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("accepted")).alias("rows_rejected"))
+    counted.write.mode("overwrite").partitionBy("accepted").parquet(f"{path}/rows")
+    found = obs.get
+    counts = {**found, "rows_accepted": found["rows_read"] - found["rows_rejected"], "files_opened": len(raw.inputFiles())}
+    spark = raw.sparkSession
+    spark.createDataFrame([counts]).write.mode("overwrite").parquet(f"{path}/_counts")
+    return spark.read.schema(flagged.schema).parquet(f"{path}/rows"), counts
 
 
 def load_metrics_row(spark: SparkSession, rows_read: int, rows_rejected: int, rows_written: int, files_opened: int) -> DataFrame:
@@ -167,10 +164,8 @@ def run_monthly_load(
     ``table`` and publishes the result as the next load with an audit row.
     Rows read, rejected and written are observed during the single write.
     """
-    raw = read_landed(spark, landing_pattern)
-    files_opened = len(raw.inputFiles())
-    observed, obs, _ = ingest(raw, f"{work_dir}/quarantine", files_opened)
-    clean = clean_transactions(observed, rate)
+    landed, found = ingest(read_landed(spark, landing_pattern), f"{work_dir}/landed")
+    clean = clean_transactions(landed.where("accepted"), rate)
     wobs = Observation("written")
     clean = clean.observe(wobs, F.count(F.lit(1)).alias("rows_written"))
     rollup = monthly_rollup(clean)
@@ -185,12 +180,11 @@ def run_monthly_load(
         F.count_if(F.col("action") == "insert").alias("ins"),
         F.count_if(F.col("action") == "update").alias("upd"),
     ).first()
-    m = obs.get
     metrics = {
-        "rows_read": int(m.get("rows_read", 0)),
-        "rows_rejected": int(m.get("rows_rejected", 0)),
+        "rows_read": found["rows_read"],
+        "rows_rejected": found["rows_rejected"],
         "rows_written": int(wobs.get.get("rows_written", 0)),
-        "files_opened": files_opened,
+        "files_opened": found["files_opened"],
         "added-records": int(counts["ins"] or 0),
         "updated-records": int(counts["upd"] or 0),
     }
@@ -243,29 +237,23 @@ def monthly_unique_users_approx_query(spark: SparkSession, root: str) -> DataFra
 
 
 def raw_transactions_ingest_query(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed row flagged accepted or not; rejects are also quarantined."""
-    work = new_run_dir(spark, "ingest")
-    raw = read_landed(spark, table_path(root, "txn_raw"))
-    observed, obs, info = ingest(raw, f"{work}/quarantine", len(raw.inputFiles()))
-    flagged = split_accepted(observed)
-    flagged.write.mode("overwrite").parquet(f"{work}/flagged")
-    return spark.read.parquet(f"{work}/flagged")
+    """Every landed row flagged accepted or not; rejects lie in a quarantine folder, counts beside them."""
+    return ingest(read_landed(spark, table_path(root, "txn_raw")), new_run_dir(spark, "ingest"))[0]
+
+
+def load_metrics(raw: DataFrame, path: str) -> DataFrame:
+    """Audit row of one load of ``raw``, landed under ``path``.
+
+    The landed rows are cleaned only to be counted: one per transaction id.
+    """
+    landed, found = ingest(raw, path)
+    written = landed.where("accepted").select("transaction_id").distinct().count()
+    return load_metrics_row(raw.sparkSession, found["rows_read"], found["rows_rejected"], written, found["files_opened"])
 
 
 def load_metrics_query(spark: SparkSession, root: str) -> DataFrame:
-    """Audit row of one load of all landed rows (counts observed during the load)."""
-    work = new_run_dir(spark, "load_metrics")
-    raw = read_landed(spark, table_path(root, "txn_raw"))
-    files_opened = len(raw.inputFiles())
-    observed, obs, _ = ingest(raw, f"{work}/quarantine", files_opened)
-    wobs = Observation("written")
-    clean = clean_transactions(observed).observe(wobs, F.count(F.lit(1)).alias("n"))
-    # Only the counts are wanted here, so the cleaned rows go to the no-op sink.
-    clean.write.format("noop").mode("overwrite").save()
-    m = obs.get
-    return load_metrics_row(
-        spark, int(m["rows_read"]), int(m["rows_rejected"]), int(wobs.get["n"]), files_opened
-    )
+    """Audit row of one load of all landed transactions."""
+    return load_metrics(read_landed(spark, table_path(root, "txn_raw")), new_run_dir(spark, "load_metrics"))
 
 
 def monthly_partition_overwrite_query(spark: SparkSession, root: str) -> DataFrame:

@@ -281,6 +281,26 @@ def zone_buffer_concave_query(spark: SparkSession, root: str) -> DataFrame:
     return outline_buffers(read_table(spark, root, "zone_outlines"))
 
 
+def regions_by_code(zones: DataFrame) -> DataFrame:
+    """(code_zone, metric): the ground of each code in Lambert-93, all its outlines united."""
+    parts = zones.select("code_zone", to_lambert93(F.col("geom")).alias("part")).groupBy("code_zone").agg(F.flatten(F.collect_list("part")).alias("drawn"))
+    return cut_lineage(repair(parts, "code_zone", "drawn").select("code_zone", F.col("repaired").alias("metric")))
+
+
+def zone_overlaps(zones: DataFrame, least_m2: float = 1.0) -> DataFrame:
+    """Pairs of zone codes that claim at least ``least_m2`` of the same ground, and its share of the smaller zone."""
+    from stockyard.operators.overlay import overlaps
+
+    ground = regions_by_code(zones)
+    pairs = overlaps(ground, "code_zone", ground, "code_zone", "metric").where((F.col("lid") < F.col("rid")) & (F.col("shared_m2") >= least_m2))
+    share = F.least(F.lit(1.0), F.col("shared_m2") / F.least("left_m2", "right_m2"))
+    return pairs.select(F.col("lid").alias("code_a"), F.col("rid").alias("code_b"), F.col("shared_m2").alias("overlap_m2"), share.alias("overlap_share"))
+
+
+def zone_overlaps_query(spark: SparkSession, root: str) -> DataFrame:
+    return zone_overlaps(_zones(spark, root))
+
+
 SIMPLIFY_TOLERANCE = 0.0001  # degrees
 
 ENRICHED_COLUMNS = [

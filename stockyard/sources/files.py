@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 def scan_raw(
@@ -55,9 +56,18 @@ def create_or_append(df: DataFrame, path: str, cols: list[str]) -> None:
     """Append ``df`` to the table at ``path``, partitioned by ``cols``; create it if absent.
 
     Rows of earlier loads are never touched.  A load without rows still creates
-    the table.
+    the table: an empty file in a first partition holds its columns.
     """
-    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
+    obs = Observation("appended")
+    df.hint("rebalance", *cols).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(*cols).parquet(path)
+    if obs.get["n"]:
+        return
+    try:
+        df.sparkSession.read.parquet(path)
+    except AnalysisException:
+        value = {c: "0" if isinstance(df.schema[c].dataType, NumericType) else "__HIVE_DEFAULT_PARTITION__" for c in cols}
+        first = "/".join(f"{c}={v}" for c, v in value.items())
+        df.drop(*cols).limit(0).write.mode("append").parquet(f"{path}/{first}")
 
 
 def append_rows(df: DataFrame, path: str, columns: list[str]) -> int:

@@ -91,10 +91,34 @@ def test_load_over_several_files_reports_metrics(spark, tmp_path, odd):
     assert m["rows_read"] == raw.count()
     assert m["rows_rejected"] == raw.where("event_date IS NULL").count()
     assert m["rows_written"] == raw.where("event_date IS NOT NULL").select("transaction_id").distinct().count()
-    assert spark.read.parquet(str(tmp_path / "w" / "quarantine")).count() == m["rows_rejected"]
+    assert spark.read.parquet(str(tmp_path / "w/landed/rows/accepted=false")).count() == m["rows_rejected"]
 
 
 def test_restart_after_stop_equals_one_run(spark, odd):
     once = tx.transactions_monthly_job_query(spark, odd).collect()
     restarted = tx.transactions_monthly_restart_query(spark, odd).collect()
     assert_rows_equal(restarted, once, abs_tol=1e-9)
+
+
+def test_ingest_reads_the_input_once(spark, tmp_path, odd):
+    """One job scans the landing files; the quarantine and the counts lie beside the accepted rows."""
+    raw = tx.read_landed(spark, f"{odd}/txn_raw.parquet")
+    landed, counts = tx.ingest(raw, str(tmp_path / "load"))
+    assert "txn_raw" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert counts["rows_read"] == raw.count() == counts["rows_accepted"] + counts["rows_rejected"] and counts["rows_rejected"] > 0
+    assert spark.read.parquet(str(tmp_path / "load/rows/accepted=false")).count() == counts["rows_rejected"]
+    assert spark.read.parquet(str(tmp_path / "load/_counts")).first()["rows_accepted"] == counts["rows_accepted"]
+    none, counts = tx.ingest(raw.limit(0), str(tmp_path / "none"))
+    assert none.count() == 0 == counts["rows_read"]
+
+
+def test_a_first_load_without_rows_creates_the_table(spark, tmp_path):
+    from stockyard.sources.files import create_or_append
+
+    path = str(tmp_path / "monthly")
+    rows = spark.createDataFrame([(2024, 5, "FR", 1.5, 2)], tx.monthly_schema())
+    for load, count in ((rows.limit(0), 0), (rows.limit(0), 0), (rows, 1), (rows.limit(0), 1), (rows, 2)):
+        create_or_append(load, path, ["year", "month"])
+        table = spark.read.parquet(path)
+        assert table.count() == count and set(table.columns) == set(rows.columns)
+    assert dict(table.dtypes)["year"] == "int"
