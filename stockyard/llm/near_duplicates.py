@@ -33,7 +33,7 @@ from stockyard.sources.tables import read_table
 #: Similarity as a fraction: 75 / 100 of the union must be shared.
 SHARED, OF = 3, 4
 #: Postings that one task sorts at a time.
-BUCKET_POSTINGS = 2_000_000
+BUCKET_POSTINGS = 1_000_000
 #: Postings that one task holds before it hands them on.
 POSTINGS_HELD = 1_000_000
 #: Groups up to this size compare all their members; larger ones are skipped where that is safe.
@@ -41,7 +41,7 @@ COLD_GROUP = 24
 #: Members of a larger group that are compared with as many others at a time.
 CROWD_BLOCK = 4000
 #: Shingles of such a block at most, at 8 bytes each, unless one set has more.
-CROWD_SHINGLES = 4_000_000
+CROWD_SHINGLES = 1_000_000
 
 
 @lru_cache(maxsize=None)
