@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,30 @@ def late_transactions_by_month(raw: DataFrame) -> DataFrame:
     )
 
 
+def monthly_restatements(raw: DataFrame) -> DataFrame:
+    """Each event month's total as it was known at the end of every closing month.
+
+    A month closes if any row landed in it.  The best row of a transaction among
+    those of one landing month holds until the next month that brought another.
+    These spans are summed per event month before they are spread over the closing
+    months they cover, so only sums are repeated, and none is made by subtraction.
+    """
+    month_of = lambda date: F.year(date) * 12 + F.month(date) - 1
+    landed = raw.withColumn("landed", month_of("landing_date"))
+    closings = landed.groupBy("landed").count().agg(F.sort_array(F.collect_list("landed")).alias("closings"))
+
+    versions = keep_first(landed.where("event_date is not null and landed is not null"), ["transaction_id", "landed"], survivor_order())
+    until = F.lead("landed").over(Window.partitionBy("transaction_id").orderBy("landed"))
+    spans = versions.select(month_of("event_date").alias("at"), "landed", until.alias("until"), (F.col("amount_usd") * USD_TO_EUR).alias("eur"))
+    spans = spans.groupBy("at", "landed", "until").agg(F.count(F.lit(1)).alias("n"), F.sum("eur").alias("eur"))
+
+    covered = F.filter("closings", lambda c: (c >= F.col("landed")) & (F.col("until").isNull() | (c < F.col("until"))))
+    known = spans.crossJoin(closings).select("at", F.explode(covered).alias("closing"), "n", "eur")
+    known = known.groupBy("at", "closing").agg(F.sum("n").alias("n_transactions"), F.sum("eur").alias("total_eur"))
+    parts = lambda c, name: (F.floor(F.col(c) / 12).cast("int").alias(f"{name}year"), (F.col(c) % 12 + 1).cast("int").alias(f"{name}month"))
+    return known.select(*parts("at", ""), *parts("closing", "closing_"), "n_transactions", "total_eur")
+
+
 def monthly_unique_users_approx(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per (year, month, country) with HLL sketches."""
     return (
@@ -352,3 +376,8 @@ def monthly_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
     """Months of the monthly table that drifted, are missing or are held twice."""
     rollup = monthly_rollup(clean_transactions(read_landed(spark, table_path(root, "txn_raw"))))
     return reconcile_months(read_table(spark, root, "txn_monthly"), rollup)
+
+
+def monthly_restatements_query(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's total was known to be at every month end since."""
+    return monthly_restatements(read_table(spark, root, "txn_raw"))

@@ -95,3 +95,16 @@ SELECT COALESCE(t.year, r.year), COALESCE(t.month, r.month), COALESCE(t.country,
             ELSE 'equal' END
 FROM t FULL JOIN r ON t.year = r.year AND t.month = r.month AND t.country IS NOT DISTINCT FROM r.country
 """
+
+MONTHLY_RESTATEMENTS_SQL = """
+WITH c AS (SELECT DISTINCT date_trunc('month', landing_date) AS closing FROM txn_raw),
+k AS (
+  SELECT closing, t.*, ROW_NUMBER() OVER (
+    PARTITION BY closing, transaction_id
+    ORDER BY landing_date DESC, amount_usd DESC NULLS LAST, user_id, country NULLS LAST, event_date DESC) AS r
+  FROM c JOIN txn_raw t ON date_trunc('month', t.landing_date) <= closing
+  WHERE event_date IS NOT NULL
+)
+SELECT year(event_date), month(event_date), year(closing), month(closing), COUNT(*), SUM(amount_usd * 0.92)
+FROM k WHERE r = 1 GROUP BY ALL
+"""
