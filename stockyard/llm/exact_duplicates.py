@@ -1,10 +1,11 @@
 """Exact duplicates by a tree-merge of digest runs, with DataFrame functions only.
 
-The digests that one task reads form a run.  Runs are merged in rounds, up to
-``FAN_IN`` at a time: each round keeps, for every digest, the best copy and the
-number of copies, so a text with a billion copies is one row per run before
-anything is exchanged.  Copies merge only where the SHA-256 digest and a second
-hash with the length of the text agree.
+The digests that one task reads form a run, sorted when its copies are merged.  Runs
+then meet in rounds, ``FAN_IN`` at a time, until one is left.  At every level each
+digest keeps its best copy and the number of copies, so a text with a billion copies is
+one row per run before anything is exchanged, and no task merges more than a
+few rows of it.  Copies merge only where the SHA-256 digest and a second hash
+with the length of the text agree.
 """
 
 from __future__ import annotations
@@ -17,7 +18,19 @@ from stockyard.llm.words import WHITE
 from stockyard.session import cut_lineage
 from stockyard.sources.tables import read_table
 
-FAN_IN = 32
+#: Runs that merge into one in a round.
+FAN_IN = 8
+#: Groups with at least this share of all rows are broadcast, so there are never more than its inverse.
+LARGE_SHARE = 1 / 10_000
+
+
+def _merge_runs(digests: DataFrame, runs: int) -> DataFrame:
+    """The best copy and the size of every group: ``digest, proof, best, size``."""
+    merged = digests.groupBy("run", "digest", "proof").agg(F.min("rank").alias("best"), F.count("*").alias("size"))
+    while runs > 1:
+        runs = -(-runs // FAN_IN)
+        merged = merged.groupBy(F.floor(F.col("run") / FAN_IN).alias("run"), "digest", "proof").agg(F.min("best").alias("best"), F.sum("size").alias("size"))
+    return merged.drop("run")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -37,15 +50,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     digests = cut_lineage(digests, "digests")
 
-    runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
-    merged = digests.groupBy("run", "digest", "proof").agg(F.min("rank").alias("best"), F.count("*").alias("size"))
-    while runs > FAN_IN:
-        runs = -(-runs // FAN_IN)
-        merged = merged.groupBy(F.floor(F.col("run") / FAN_IN).alias("run"), "digest", "proof").agg(F.min("best").alias("best"), F.sum("size").alias("size"))
-    merged = merged.groupBy("digest", "proof").agg(F.min("best").alias("best"), F.sum("size").alias("size"))
-
-    repeated = merged.where("size > 1")
-    return digests.join(repeated, ["digest", "proof"], "left").select(
+    rows, last = digests.agg(F.count("*"), F.max("run")).first()
+    repeated = cut_lineage(_merge_runs(digests, (last or 0) + 1).where("size > 1"), "repeated-digests")
+    keys, is_large = ["digest", "proof"], F.col("size") >= rows * LARGE_SHARE
+    large = F.broadcast(repeated.where(is_large))
+    found = digests.join(large, keys).unionByName(digests.join(large, keys, "left_anti").join(repeated.where(~is_large), keys, "left"))
+    return found.select(
         "doc_id",
         F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("best.id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
