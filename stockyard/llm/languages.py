@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm.words import tidy
 from stockyard.session import cut_lineage
 from stockyard.sources.tables import read_table
 
@@ -90,7 +91,7 @@ def fit_letters(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tupl
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(at)), pa.array(at), pa.array(counts[at])], ["declared", "trigram", "n"])
 
     texts = declared.join(F.broadcast(shares), "declared").where(draw < F.col("share")).select("declared", "text")
-    rows = texts.mapInArrow(count, "declared string, trigram long, n long").groupBy("declared", "trigram").agg(F.sum("n").alias("n")).toArrow()
+    rows = texts.mapInArrow(tidy(count), "declared string, trigram long, n long").groupBy("declared", "trigram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(known), TRIGRAMS))
     counts[[place[x] for x in rows["declared"].to_pylist()], rows["trigram"].to_numpy()] = rows["n"].to_numpy()
     counts += 0.05
@@ -135,7 +136,7 @@ def identify_languages(docs: DataFrame, declared: str = "lang", address: str = "
                 fits.append(bool(len(found)) and bool(mean.max() > -np.log(TRIGRAMS)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), pa.array([e.astype(float) for e in evidence], pa.list_(pa.float64())), pa.array(fits, pa.bool_())], ["doc_id", "declared", "host", "evidence", "fits"])
 
-    texts = cut_lineage(docs.mapInArrow(score, "doc_id long, declared string, host string, evidence array<double>, fits boolean"), "letters")
+    texts = cut_lineage(docs.mapInArrow(tidy(score), "doc_id long, declared string, host string, evidence array<double>, fits boolean"), "letters")
     names = F.array(*map(F.lit, known))
     suffix = F.when(F.col("host").contains("."), F.substring_index("host", ".", -1))
     spoken = F.get(names, (F.array_position("evidence", F.array_max("evidence")) - 1).cast("int"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm.components import connected_components
 from stockyard.llm.selection import counted_side
-from stockyard.llm.words import mix, shingle_set, utf8_list
+from stockyard.llm.words import mix, shingle_set, tidy, utf8_list
 from stockyard.session import cut_lineage
 from stockyard.sources.tables import read_table
 
@@ -302,7 +302,7 @@ def _contents(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id, shingles`` of the wanted sets, each made from its own text: a doc_id may have several."""
     ids = counted_side(wanted.join(sets, "set_id").select(F.col("doc_id").alias("wanted_id")).distinct(), "wanted")
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted_id"]), "left_semi").select("text")
-    return cut_lineage(texts.mapInArrow(_sets, "set_id long, shingles binary").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    return cut_lineage(texts.mapInArrow(tidy(_sets), "set_id long, shingles binary").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -324,7 +324,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(contents.toDF("a", "x"), "a").join(contents.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        return cut_lineage(both.mapInArrow(_verified, "a long, b long"), "verified")
+        return cut_lineage(both.mapInArrow(tidy(_verified), "a long, b long"), "verified")
 
     first = verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
     roots = connected_components(first)
@@ -342,11 +342,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A row without doc_id takes part; its component is null if all ids are.
     """
     docs = docs.select("doc_id", "text")
-    described = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, spare long, sketch array<long>"), "described")
+    described = cut_lineage(docs.mapInArrow(tidy(_describe), "doc_id long, n_shingles long, set_id long, spare long, sketch array<long>"), "described")
     sets = cut_lineage(described.where("set_id is not null").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("n_shingles", "spare", "sketch", "doc_id"))), "set-sizes")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(8, total // BUCKET_POSTINGS)
-    index = docs.select("text").mapInArrow(_postings(buckets), "bucket long, names binary, keys binary, owners binary")
+    index = docs.select("text").mapInArrow(tidy(_postings(buckets)), "bucket long, names binary, keys binary, owners binary")
     matched = cut_lineage(index.groupBy("bucket").applyInArrow(_match_bucket, "a long, b long, key long"), "matched")
     links = _links(docs, sets, matched.where("key is null").select("a", "b"))
     roots = connected_components(links)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.token_files import END_ID, default_tokenizer
-from stockyard.llm.words import word_encoder
+from stockyard.llm.words import tidy, word_encoder
 from stockyard.session import cut_lineage
 from stockyard.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInArrow(tidy(cut), "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def _ranked(rows: DataFrame) -> DataFrame:

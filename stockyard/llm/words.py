@@ -7,6 +7,7 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def tidy(work: Callable) -> Callable:
+    """``work`` on Arrow batches, whose task gives the memory that it freed back to the machine.
+
+    Python workers outlive their tasks, and would hold what one stage needed during all later ones.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def utf8_list(column: pa.Array) -> list[bytes]:
     """A string column as UTF-8 bytes; null becomes empty."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
