@@ -26,7 +26,7 @@ from stockyard.operators.dedup import keep_first
 from stockyard.operators.merge import merge_counts, merge_dimension, one_row_per_key
 from stockyard.session import cut_lineage, new_run_dir
 from stockyard.sources.tables import read_table
-from stockyard.sources.versions import VersionedTable
+from stockyard.sources.versions import BucketedTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,10 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+#: Buckets of the fact table; one should hold a few hundred MB.
+FACT_BUCKETS = 16
+
+
 def merge_dim(feed: DataFrame, target: DataFrame, dim: Dimension) -> DataFrame:
     """Next state of ``dim`` after merging the feed, with an ``action`` column."""
     source = one_row_per_key(feed, dim.key, list(dim.attrs))
@@ -123,11 +127,12 @@ class StarLoad:
     actions: DataFrame
 
 
-def load_star(spark: SparkSession, feed: DataFrame, dest2: DataFrame, out_dir: str) -> StarLoad:
+def load_star(spark: SparkSession, feed: DataFrame, dest2: DataFrame, out_dir: str, fact_buckets: int = FACT_BUCKETS) -> StarLoad:
     """Merge the three dimensions, commit them, then merge the fact.
 
     The tables below ``out_dir`` outlive a load: the next one with the same
-    folder builds on them.  ``dest2`` only starts the customer dimension.
+    folder builds on them.  ``dest2`` only starts the customer dimension.  The
+    fact is kept in ``fact_buckets``, and a load writes only those it has rows for.
     """
     dims = {}
     for dim in DIMENSIONS:
@@ -142,10 +147,13 @@ def load_star(spark: SparkSession, feed: DataFrame, dest2: DataFrame, out_dir: s
         *[F.col(d.surrogate) for d in DIMENSIONS],
     )
     fact_attrs = [d.surrogate for d in DIMENSIONS] + ["source12"]
-    empty_fact = spark.createDataFrame([], FACT_SCHEMA)
-    fact, merged = next_state(f"{out_dir}/dest1", empty_fact, lambda current: merge_dimension(current, source, "source11", FACT_PK, "dest1", fact_attrs))
-    check_not_null(fact, "dest1", [FACT_PK, "source11"])
-    return StarLoad(dims, fact, resolved, feed, merged.select("source11", "action"))
+    source = cut_lineage(source, "fact-source")
+    table = BucketedTable(spark, f"{out_dir}/dest1", "source11", FACT_SCHEMA, fact_buckets)
+    merged = table.merge(source, lambda current: merge_dimension(current, source, "source11", FACT_PK, "dest1", fact_attrs))
+    check_not_null(merged, "dest1", [FACT_PK, "source11"])
+    fact = table.read()
+    actions = fact.select("source11").join(merged.select("source11", "action"), "source11", "left")
+    return StarLoad(dims, fact, resolved, feed, actions.select("source11", F.coalesce("action", F.lit("retained")).alias("action")))
 
 
 def fact_with_business_keys(load: StarLoad) -> DataFrame:

@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from stockyard.operators.merge import merge_dimension
 from stockyard.plans import star
 from stockyard.plans import star_sql as sql
+from stockyard.sources.versions import BucketedTable
 
 from conftest import assert_rows_equal, duck
 
@@ -90,3 +92,25 @@ def test_second_load_builds_on_the_first(spark, tmp_path):
         assert {k: v[1] for k, v in after.items()} == {"F1": "C1", "F2": "C2"} and after["F1"][0] == before["F1"]
         assert second.dims["dest2"].count() == 2
     assert {r["source11"]: r["action"] for r in second.actions.collect()} == {"F1": "retained", "F2": "unchanged"}
+
+
+def test_small_delivery_leaves_other_buckets_alone(spark, tmp_path):
+    columns = "pk string, k string, v string"
+    table = BucketedTable(spark, str(tmp_path / "fact"), "k", spark.createDataFrame([], columns).schema, 8)
+
+    def deliver(rows):
+        source = spark.createDataFrame(rows, "k string, v string")
+        return table.merge(source, lambda current: merge_dimension(current, source, "k", "pk", "fact", ["v"]))
+
+    deliver([(f"K{i}", "old") for i in range(100)])
+    first = set(table.read().inputFiles())
+    merged = deliver([("K7", "new")])
+    second = set(table.read().inputFiles())
+    assert len(first - second) == 1 and len(second - first) == 1
+    assert {r["k"] for r in merged.where("action = 'update'").collect()} == {"K7"}
+    now = {r["k"]: r["v"] for r in table.read().collect()}
+    assert now == {f"K{i}": "new" if i == 7 else "old" for i in range(100)}
+    assert {r["v"] for r in table.read(0).collect()} == {"old"}
+    deliver([])
+    assert set(table.read().inputFiles()) == second
+    assert [(r["load_id"], r["files_added"], r["files_deleted"], r["records_added"]) for r in table.history(2).collect()] == [(2, 0, 0, 0), (1, 1, 1, 0)]
