@@ -2,19 +2,16 @@
 
 A transaction opens with its first landed row.  Rows of the same id that land
 within the correction delay after it are corrections of it; the next one opens
-a new transaction.  The state store holds one date for each open transaction,
-and a watermark on the landing date removes it when the delay has passed, so
-state grows with the transactions of one delay and not with the stream.
+a new transaction.  Each micro-batch writes one date for every transaction that
+is still open, and reads those of the batch before it.  Transactions whose delay
+has passed are left out, so what is remembered grows with the transactions of one
+delay and not with the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockyard.operators.dedup import keep_first
 from stockyard.plans.transactions import RAW_COLUMNS, RAW_SCHEMA, monthly_rollup, survivor_order, with_month_and_euros
@@ -22,28 +19,29 @@ from stockyard.session import new_run_dir
 from stockyard.streaming.common import file_stream, run_available
 
 CORRECTION_DAYS = 30
-DAY_MS = 86_400_000
+#: Files may arrive this many days out of order.
+DISORDER_DAYS = 1
 
 
-def _assign_openings(delay: int):
-    """Tag each landed row with the day on which its transaction opened."""
+def _openings(opened: Column, days: Column, delay: int) -> Column:
+    """The days on which a transaction opens anew, after the one that is open; ``days`` are its landing days in order."""
+    known = F.when(opened.isNull(), F.array().cast("array<int>")).otherwise(F.array(opened))
+    later = lambda found, day: F.when((F.size(found) == 0) | (day > F.element_at(found, -1) + delay), F.concat(found, F.array(day))).otherwise(found)
+    return F.aggregate(days, known, later)
 
-    def assign(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames)).sort_values("day")
-        opened = state.get[0] if state.exists else None
-        openings = []
-        for day in rows["day"].tolist():
-            if opened is None or day > opened + delay:
-                opened = day
-            openings.append(opened)
-        state.update((opened,))
-        state.setTimeoutTimestamp((opened + delay + 1) * DAY_MS)
-        yield pd.DataFrame({"opened": openings, "row": rows["row"].tolist()})
 
-    return assign
+def _with_openings(rows: DataFrame, still_open: DataFrame | None, delay: int) -> DataFrame:
+    """Landed rows with ``opened``, the day on which the transaction of each one opened."""
+    r = F.struct(*(c for c in RAW_COLUMNS if c != "transaction_id"))
+    landed = rows.select("transaction_id", F.lit(None).cast("int").alias("opened"), r.alias("r"))
+    if still_open is not None:
+        landed = landed.unionByName(still_open, allowMissingColumns=True)
+    groups = landed.groupBy("transaction_id").agg(F.max("opened").alias("opened"), F.collect_list("r").alias("rows")).where(F.size("rows") > 0)
+    days = F.array_sort(F.array_distinct(F.transform("rows", lambda row: F.unix_date(row["landing_date"]))))
+    dated = groups.select("transaction_id", "rows", _openings(F.col("opened"), days, delay).alias("openings"))
+    each = dated.select("transaction_id", "openings", F.explode("rows").alias("r"))
+    last = F.array_max(F.filter("openings", lambda day: day <= F.unix_date("r.landing_date")))
+    return each.select(F.coalesce(last, F.array_min("openings")).alias("opened"), "transaction_id", "r.*")
 
 
 def stream_openings(spark: SparkSession, pattern: str, out: str, checkpoint: str, delay: int = CORRECTION_DAYS, files_per_batch: int | None = None) -> None:
@@ -53,18 +51,20 @@ def stream_openings(spark: SparkSession, pattern: str, out: str, checkpoint: str
     restart goes on from the checkpoint; a repeated batch replaces its own folder.
     """
     dated = file_stream(spark, pattern, RAW_SCHEMA, files_per_batch=files_per_batch).where(F.col("event_date").isNotNull())
-    # Rows travel through Python as text, which keeps NULL and NaN amounts apart.
-    packed = dated.select(
-        "transaction_id", F.unix_date("landing_date").alias("day"), F.to_json(F.struct(*RAW_COLUMNS)).alias("row"), F.col("landing_date").cast("timestamp").alias("landed")
-    )
-    tagged = packed.withWatermark("landed", "1 day").groupBy("transaction_id").applyInPandasWithState(
-        _assign_openings(delay), "opened int, row string", "opened int", "append", GroupStateTimeout.EventTimeTimeout
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("opened", F.from_json("row", RAW_SCHEMA).alias("r")).select("opened", "r.*").write.mode("overwrite").parquet(f"{out}/batch={batch_id:010d}")
-
-    run_available(tagged.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+        session = batch.sparkSession
+        before = session.read.schema("transaction_id bigint, opened int").parquet(f"{out}/open={batch_id - 1:010d}") if batch_id else None
+        rows = f"{out}/batch={batch_id:010d}"
+        _with_openings(batch, before, delay).write.mode("overwrite").parquet(rows)
+        written = session.read.parquet(rows)
+        latest = written.agg(F.max(F.unix_date("landing_date"))).first()[0]
+        seen = written.select("transaction_id", "opened")
+        known = (seen if before is None else seen.unionByName(before)).groupBy("transaction_id").agg(F.max("opened").alias("opened"))
+        still_open = known if latest is None else known.where(F.col("opened") + delay >= latest - DISORDER_DAYS)
+        still_open.write.mode("overwrite").parquet(f"{out}/open={batch_id:010d}")
+
+    run_available(dated.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 
 
 def rollup_from_openings(spark: SparkSession, out: str) -> DataFrame:

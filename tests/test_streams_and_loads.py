@@ -113,6 +113,8 @@ def test_stream_forgets_transactions_after_the_correction_delay(spark, tmp_path)
     corrections.stream_openings(spark, f"{source}/*.parquet", out, checkpoint)
     (total,) = corrections.rollup_from_openings(spark, out).collect()
     assert total["total_eur"] == pytest.approx(0.92 * (30 + 40 + 50 + 1 + 5)) and total["unique_users"] == 3
+    last = max(f for f in os.listdir(out) if f.startswith("open="))
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/{last}").orderBy("transaction_id").collect()] == [(1, 19723 + 90), (2, 19723 + 80)]
 
 
 def test_stream_with_short_corrections_equals_the_batch_rollup(spark, odd, tmp_path):
