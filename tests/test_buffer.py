@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.geometry import parse_wkt
 from stockyard.operators import topology
-from stockyard.operators.buffer import buffer_geometries
+from stockyard.operators.buffer import buffer_geometries, grown_ring
+from stockyard.operators.planar import winds_once
 
 D = 500.0
 
@@ -128,3 +129,12 @@ def test_every_zone_has_a_buffer(spark, odd):
     z = Z.repaired_zones(Z._zones(spark, odd))
     grown = Z.zone_buffers(z).where(F.size("metric") > 0)
     assert grown.count() > 0 and grown.where("buffer_wkt is null or buffer_area_m2 <= 0").count() == 0
+
+
+def test_rings_that_need_no_comparison_of_edges(spark):
+    """A slightly dented ring is known to be simple, and grown, from its own row; a crossing one is not taken for simple."""
+    rows = spark.createDataFrame([("dented", "POLYGON ((0 0, 5000 500, 10000 0, 10000 10000, 0 10000, 0 0))"), ("crossing", "POLYGON ((0 0, 2000 2000, 2000 0, 0 2000, 0 0))")], "name string, wkt string")
+    ring = parse_wkt("wkt")[0][0]
+    grown = F.size(grown_ring(ring, D, F.lit(0.03)))
+    found = {r["name"]: (r["simple"], r["n"]) for r in rows.select("name", winds_once(ring).alias("simple"), grown.alias("n")).collect()}
+    assert found["dented"][0] and found["dented"][1] > 60 and not found["crossing"][0]
