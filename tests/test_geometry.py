@@ -1,13 +1,15 @@
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stockyard.functions import geometry as G
 from stockyard.functions.projection import lambert93, to_lambert93, web_mercator
 from stockyard.operators import topology as T
-from stockyard.operators.simplify import _meeting_rings, simplify, simplify_geometry
+from stockyard.operators.simplify import _meeting_rings, _simplify_column, simplify, simplify_geometry
 from stockyard.operators.spatial import intersecting_pairs
 from stockyard.plans import zones as Z
 
@@ -283,3 +285,35 @@ def test_simplified_rings_do_not_meet(spark):
     out = simplify_geometry([[_points(shell), _points(hole)]], 1.0)
     assert len(out[0][0]) == len(shell)
     assert not _meeting_rings([np.array([[v["x"], v["y"]] for v in r]) for r in out[0]])
+
+
+def test_simplifying_many_vertices_takes_little_memory():
+    """A batch of long rings costs a few numbers for each vertex, and gives what each geometry gives alone."""
+    turn = np.linspace(0, 2 * np.pi, 401)
+    circle = [{"x": x, "y": y} for x, y in zip(np.cos(turn[:-1]).tolist() + [1.0], np.sin(turn[:-1]).tolist() + [0.0])]
+    hole = [{"x": v["x"] / 2, "y": v["y"] / 2} for v in reversed(circle)]
+    shapes = [[[circle, hole]], [[hole], [[{"x": v["x"] + 5, "y": v["y"]} for v in circle]]]]
+    kind = pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
+    column = pa.array(shapes * 150, kind)
+    tracemalloc.start()
+    got = _simplify_column(column, 0.001)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 600 * 401
+    assert got[:2].to_pylist() == [simplify_geometry(s, 0.001) for s in shapes]
+    assert _simplify_column(column[1:2], 0.001).to_pylist() == got[1:2].to_pylist()
+
+
+def test_only_outlines_to_compare_are_written(spark, monkeypatch):
+    """Most zones are simple outlines, which the check of validity leaves where they are."""
+    written = []
+
+    def noted(df, name="stage"):
+        written.append((name, df.count()))
+        return df.localCheckpoint()
+
+    monkeypatch.setattr("stockyard.session.cut_lineage", noted)
+    wkts = {1: rect(0, 0, 1, 1), 2: rect(2, 2, 3, 3), 3: "POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))"}
+    df = spark.createDataFrame(list(wkts.items()), "k int, w string").select("k", G.parse_wkt("w").alias("g"))
+    assert {r["k"]: r["is_valid"] for r in T.validity(df, "k", "g").collect()} == {1: True, 2: True, 3: False}
+    assert dict(written)["outlines"] == 1
