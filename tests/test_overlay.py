@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.functions.geometry import parse_wkt
+from stockyard.functions.geometry import GEOMETRY, parse_wkt
 from stockyard.operators.overlay import containing_pairs, overlaps
 
 SHAPES = {
@@ -62,3 +62,17 @@ def test_zones_that_claim_the_same_ground(spark):
     b = Z.regions_by_code(Z.accepted_zones(raw)).where("code_zone = 'B'").select(measures(F.col("metric"))["area"]).first()[0]
     assert [(r["code_a"], r["code_b"]) for r in found] == [("A", "B")]
     assert found[0]["overlap_m2"] == pytest.approx(b, rel=1e-6) and found[0]["overlap_share"] == pytest.approx(1.0, abs=1e-6)
+
+
+def test_pairs_are_measured_where_they_meet(spark, capsys):
+    """Pairs can outnumber regions by far, so none is shuffled."""
+    ground = spark.createDataFrame([(1, [[_ring(0, 0, 10, 10)]]), (2, [[_ring(5, 5, 15, 15)]])], f"k int, geom {GEOMETRY}")
+    found = overlaps(ground, "k", ground, "k", wanted=F.col("lid") < F.col("rid"))
+    found.explain()
+    after_pairing = capsys.readouterr().out.split("Join")[0]
+    assert "MapInArrow" in after_pairing and "Exchange" not in after_pairing
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 25.0, 100.0, 100.0)]
+
+
+def _ring(x0, y0, x1, y1):
+    return [{"x": float(x), "y": float(y)} for x, y in ((x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0))]
