@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard.functions import flat
 from stockyard.functions.geometry import parse_wkt
-from stockyard.operators import topology
+from stockyard.operators import buffer, topology
 from stockyard.operators.buffer import buffer_geometries, grown_ring
 from stockyard.operators.planar import winds_once
 
@@ -138,3 +140,35 @@ def test_rings_that_need_no_comparison_of_edges(spark):
     grown = F.size(grown_ring(ring, D, F.lit(0.03)))
     found = {r["name"]: (r["simple"], r["n"]) for r in rows.select("name", winds_once(ring).alias("simple"), grown.alias("n")).collect()}
     assert found["dented"][0] and found["dented"][1] > 60 and not found["crossing"][0]
+
+
+def test_offsets_meet_edges_without_a_join(spark):
+    """Edges of one outline are compared where the outline is, so no pair of them is shuffled."""
+    from stockyard.session import cut_lineage
+
+    rows = spark.createDataFrame([("court", CASES["court"][0])], "k string, w string").select("k", parse_wkt("w").alias("g"))
+    plan = buffer_geometries(cut_lineage(rows), "k", "g", D)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "MapInArrow" in plan
+
+
+def test_blocks_of_an_outline_give_all_its_pieces(monkeypatch):
+    """A long outline is dealt over tasks in blocks of corners; together they leave the same free pieces."""
+    x, y = np.array([(0, 0), (3000, 0), (3000, 3000), (1600, 3000), (1600, 800), (1400, 800), (1400, 3000), (0, 3000), (0, 0)], float).T
+    shape = flat.nested(flat.vertices(x, y), *(np.array(ends) for ends in ([0, 9], [0, 1], [0, 1])))
+
+    def pieces(blocks: int) -> list:
+        batch = pa.RecordBatch.from_arrays([pa.array(["a"] * blocks), pa.concat_arrays([shape] * blocks), pa.array(range(blocks))], ["zid", "g", "block"])
+        found = next(buffer._free_pieces(D)(iter([batch])))["pieces"].flatten().to_numpy().reshape(-1, 10)
+        return sorted(found.tolist())
+
+    whole = pieces(1)
+    monkeypatch.setattr(buffer, "BLOCK", 3)
+    assert len(whole) > 8 and pieces(3) == whole
+
+
+def test_outlines_are_written_without_exponents(spark):
+    shape = "POLYGON ((0.0000004 0, 12.5 -0.0000000004, 700000 6600000.123456789, 0.0000004 0))"
+    rows = spark.createDataFrame([(shape,), (None,)], "w string").select(parse_wkt("w").alias("g"))
+    found = [tuple(r) for r in rows.select(flat.drawn_wkt("g", 7), flat.area_of("g")).collect()]
+    assert found[0][0] == "POLYGON ((0.0000004 0, 12.5 0, 700000 6600000.1234568, 0.0000004 0))" and found[1][0] is None
+    assert found[0][1] == pytest.approx(12.5 * 6600000.123456789 / 2, rel=1e-6)
