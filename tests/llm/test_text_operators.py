@@ -5,12 +5,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockyard.llm import exact_duplicates, languages, mixing, near_duplicates, packing, page_text, quality_rules, quality_votes, similar_lines, token_files
+from stockyard.session import shared_root
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, size int, id long"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -252,3 +254,16 @@ def test_votes_agree_with_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_votes.quality_votes_query(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
     assert scored.where("predicted = quality").count() >= 0.95 * scored.count()
+
+
+def test_similar_lines_write_little_beside_the_text(spark):
+    """Tables between the steps stay within a few times the text, also where every line has a near copy."""
+    letters = random.Random(5)
+    lines = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz ", k=800)) for _ in range(1000)]  # made up for the test
+    rows = [(i, line) for i, line in enumerate(lines)] + [(len(lines) + i, line[:-1] + "#") for i, line in enumerate(lines)]
+    stages = Path(shared_root(spark).removeprefix("file:")) / "stockyard" / "stages"
+    written = lambda: sum(f.stat().st_size for f in stages.rglob("*.parquet") if f.is_file())
+    before = written()
+    found = similar_lines.similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").count()
+    assert found == len(lines)
+    assert written() - before < 3 * sum(len(line) for _, line in rows)
